@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from tagcast.functions import sample_hash
 from tagcast.operators.interactions import drop_sentinel, interaction_matrix
 from tagcast.operators.skew import salted_join
+from tagcast.session import checkpoint_root
 
 MAX_INTERACTIONS = 500
 MAX_INDICATORS = 100
@@ -184,13 +185,18 @@ class Trained:
 def train_cco(interactions: DataFrame, settings: TrainSettings = TrainSettings(), **hot_options) -> Trained:
     """Full training from raw (possibly repeated) interactions.
 
-    ``N`` is computed first as one aggregate and carried as a literal; the
-    rest of the plan stays lazy.
+    The binary matrix and the sampled matrix are each read by several
+    branches (universe, row lengths, item counts, hot keys, the pair join,
+    marginals), so each is checkpointed once to the session's checkpoint
+    folder: later branches read the written table instead of recomputing
+    extraction, and lineage is cut should an executor be lost.  ``N`` is one
+    aggregate over the checkpointed matrix, carried as a literal.
     """
-    matrix = interaction_matrix(interactions)
+    checkpoint_root(interactions.sparkSession)
+    matrix = interaction_matrix(interactions).checkpoint(eager=True)
     n_rows = universe_size(matrix).first()["n_rows"]
     trainable = drop_sentinel(matrix.filter(F.col("modality").isin(*settings.modalities)), settings.keep_sentinel_in)
-    sampled = downsample(trainable, settings.max_interactions, settings.seed, **hot_options)
+    sampled = downsample(trainable, settings.max_interactions, settings.seed, **hot_options).checkpoint(eager=True)
     counts = cooccurrence_counts(sampled, settings.primary)
     scored = llr_scores(counts, sampled, n_rows, settings.primary, **hot_options)
     indicators = top_indicators(scored, settings.max_indicators)
