@@ -15,6 +15,15 @@ from tagcast.operators.skew import salted_join
 RESULTS_PER_POST = 4
 RESULTS_PER_TEXT = 10
 
+# A model of at most this many indicator rows is broadcast to every task;
+# the count is checked (reading at most this many rows plus one) first.
+BROADCAST_MODEL_ROWS = 2_000_000
+
+
+def model_fits_broadcast(indicators: DataFrame, limit: int = BROADCAST_MODEL_ROWS) -> bool:
+    """True when the indicator table has at most ``limit`` rows."""
+    return indicators.limit(limit + 1).count() <= limit
+
 
 def _matches(features: DataFrame, indicators: DataFrame, **hot_options) -> DataFrame:
     """(query_id, modality, target, llr_micro) for every matched indicator.
@@ -70,12 +79,39 @@ def recommend(
     indicators: DataFrame,
     used: DataFrame | None = None,
     k: int = RESULTS_PER_POST,
+    broadcast_rows: int = BROADCAST_MODEL_ROWS,
     **hot_options,
 ) -> DataFrame:
     """Top-``k`` targets per query; ``used`` targets are removed before the cut.
 
     The per-modality products and their sum are fused into one aggregate.
+
+    When the model has at most ``broadcast_rows`` indicators, features are
+    hash-partitioned by ``query_id`` once and the model is broadcast: the
+    product, the sum per (query, target), the exclusion of used targets and
+    the top-k all run on that one partitioning, with no further shuffle.
+    Larger models are joined by a shuffle on (modality, feature) with the
+    hottest features salted.
     """
+    if model_fits_broadcast(indicators, broadcast_rows):
+        by_query = features.select("query_id", "modality", "feature").repartition("query_id")
+        model = F.broadcast(indicators.select("modality", "target", "feature", "llr_micro"))
+        scores = (
+            by_query.join(model, ["modality", "feature"])
+            .groupBy("query_id", "target")
+            .agg(F.sum("llr_micro").alias("score_micro"))
+        )
+        if used is not None:
+            used_sets = (
+                used.select("query_id", "target")
+                .repartition("query_id")
+                .groupBy("query_id")
+                .agg(F.collect_set("target").alias("_used"))
+            )
+            scores = scores.join(used_sets, "query_id", "left").filter(
+                F.col("_used").isNull() | ~F.array_contains(F.col("_used"), F.col("target"))
+            ).drop("_used")
+        return top_k(scores, k)
     scores = (
         _matches(features, indicators, **hot_options)
         .groupBy("query_id", "target")

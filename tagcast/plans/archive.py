@@ -313,11 +313,29 @@ def top_indicators(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 # --- recommendations -----------------------------------------------------------
 
 
-def _recommend_posts(spark: SparkSession, folder: str, settings: cco.TrainSettings) -> DataFrame:
-    interactions = archive_interactions(spark, folder)
+def recommend_from_own_model(interactions: DataFrame, settings: cco.TrainSettings) -> DataFrame:
+    """Train on interactions, then recommend to each of their rows.
+
+    A row's features are its distinct non-sentinel items; its own primary
+    items are excluded from its suggestions.
+    """
     model = fit(interactions, settings)
     features = ix.features_from_interactions(ix.interaction_matrix(interactions), settings.modalities)
-    return recommend(features, model.indicators, used_hashtags(features), RESULTS_PER_POST)
+    return recommend(features, model.indicators, used_hashtags(features, settings.primary), RESULTS_PER_POST)
+
+
+def train_posts(posts: DataFrame, settings: cco.TrainSettings = ARCHIVE_SETTINGS) -> DataFrame:
+    """Indicators trained on any posts table (post_id, body, location, hashtags, mentions)."""
+    return fit(ix.extract_interactions(posts), settings).indicators
+
+
+def recommend_posts_table(posts: DataFrame, settings: cco.TrainSettings = ARCHIVE_SETTINGS) -> DataFrame:
+    """Four hashtags per post of any posts table, from the model of that table."""
+    return recommend_from_own_model(ix.extract_interactions(posts), settings)
+
+
+def _recommend_posts(spark: SparkSession, folder: str, settings: cco.TrainSettings) -> DataFrame:
+    return recommend_from_own_model(archive_interactions(spark, folder), settings)
 
 
 def recommend_archive_posts(spark: SparkSession, folder: str) -> DataFrame:
