@@ -21,8 +21,8 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_spark() -> SparkSession:
+    """A local session sized for the test tables."""
     session = (
         SparkSession.builder.master("local[8]")
         .appName("tagcast-tests")
@@ -34,6 +34,12 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = make_spark()
     yield session
     session.stop()
 
