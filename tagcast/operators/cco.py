@@ -182,7 +182,18 @@ class Trained:
     indicators: DataFrame
 
 
-def train_cco(interactions: DataFrame, settings: TrainSettings = TrainSettings(), **hot_options) -> Trained:
+def binary_matrix(interactions: DataFrame) -> DataFrame:
+    """The binarised interactions, checkpointed once for the several readers that follow."""
+    checkpoint_root(interactions.sparkSession)
+    return interaction_matrix(interactions).checkpoint(eager=True)
+
+
+def train_cco(
+    interactions: DataFrame,
+    settings: TrainSettings = TrainSettings(),
+    matrix: DataFrame | None = None,
+    **hot_options,
+) -> Trained:
     """Full training from raw (possibly repeated) interactions.
 
     The binary matrix and the sampled matrix are each read by several
@@ -190,10 +201,11 @@ def train_cco(interactions: DataFrame, settings: TrainSettings = TrainSettings()
     marginals), so each is checkpointed once to the session's checkpoint
     folder: later branches read the written table instead of recomputing
     extraction, and lineage is cut should an executor be lost.  ``N`` is one
-    aggregate over the checkpointed matrix, carried as a literal.
+    aggregate over the checkpointed matrix, carried as a literal.  A caller
+    that already holds the output of ``binary_matrix`` passes it as
+    ``matrix``.
     """
-    checkpoint_root(interactions.sparkSession)
-    matrix = interaction_matrix(interactions).checkpoint(eager=True)
+    matrix = matrix if matrix is not None else binary_matrix(interactions)
     n_rows = universe_size(matrix).first()["n_rows"]
     trainable = drop_sentinel(matrix.filter(F.col("modality").isin(*settings.modalities)), settings.keep_sentinel_in)
     sampled = downsample(trainable, settings.max_interactions, settings.seed, **hot_options).checkpoint(eager=True)

@@ -164,11 +164,20 @@ def extract_archive_pairs(spark: SparkSession, folder: str, out: str | None = No
 ARCHIVE_SETTINGS = cco.TrainSettings()
 
 
-def fit(interactions: DataFrame, settings: cco.TrainSettings, out: str | None = None, **hot_options) -> Model:
-    """Train, save under ``out`` and return the model as loaded back."""
+def fit(
+    interactions: DataFrame,
+    settings: cco.TrainSettings,
+    out: str | None = None,
+    matrix: DataFrame | None = None,
+    **hot_options,
+) -> Model:
+    """Train, save under ``out`` and return the model as loaded back.
+
+    ``matrix`` may carry the already checkpointed binary interactions.
+    """
     spark = interactions.sparkSession
     out = out or run_folder(spark, "model")
-    trained = cco.train_cco(interactions, settings, **hot_options)
+    trained = cco.train_cco(interactions, settings, matrix=matrix, **hot_options)
     vocab_items = ix.drop_sentinel(
         trained.matrix.filter(F.col("modality").isin(*settings.modalities)), settings.keep_sentinel_in
     )
@@ -319,8 +328,9 @@ def recommend_from_own_model(interactions: DataFrame, settings: cco.TrainSetting
     A row's features are its distinct non-sentinel items; its own primary
     items are excluded from its suggestions.
     """
-    model = fit(interactions, settings)
-    features = ix.features_from_interactions(ix.interaction_matrix(interactions), settings.modalities)
+    matrix = cco.binary_matrix(interactions)
+    model = fit(matrix, settings, matrix=matrix)
+    features = ix.features_from_interactions(matrix, settings.modalities)
     return recommend(features, model.indicators, used_hashtags(features, settings.primary), RESULTS_PER_POST)
 
 

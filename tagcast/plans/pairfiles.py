@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcast.operators import cco, interactions as ix
-from tagcast.operators.recommend import RESULTS_PER_POST, recommend, used_hashtags
-from tagcast.plans.archive import ARCHIVE_SETTINGS, archive_interactions, fit
+from tagcast.plans.archive import ARCHIVE_SETTINGS, archive_interactions, fit, recommend_from_own_model
 from tagcast.session import run_folder
 from tagcast.sources.pairs import pairs_from_lines, parse_pair_lines as _parse, read_pairs, write_pairs
 from tagcast.sources.tables import read_table
@@ -51,7 +50,4 @@ def train_from_pair_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_pair_file_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Four hashtags per pair-file row from the model of those files."""
-    interactions = read_pair_files(spark, folder)
-    model = fit(interactions, ARCHIVE_SETTINGS)
-    features = ix.features_from_interactions(ix.interaction_matrix(interactions))
-    return recommend(features, model.indicators, used_hashtags(features), RESULTS_PER_POST)
+    return recommend_from_own_model(read_pair_files(spark, folder), ARCHIVE_SETTINGS)
