@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagcast.operators.skew import salted_join
+from tagcast.session import checkpoint_root
 
 RESULTS_PER_POST = 4
 RESULTS_PER_TEXT = 10
@@ -94,24 +95,7 @@ def recommend(
     hottest features salted.
     """
     if model_fits_broadcast(indicators, broadcast_rows):
-        by_query = features.select("query_id", "modality", "feature").repartition("query_id")
-        model = F.broadcast(indicators.select("modality", "target", "feature", "llr_micro"))
-        scores = (
-            by_query.join(model, ["modality", "feature"])
-            .groupBy("query_id", "target")
-            .agg(F.sum("llr_micro").alias("score_micro"))
-        )
-        if used is not None:
-            used_sets = (
-                used.select("query_id", "target")
-                .repartition("query_id")
-                .groupBy("query_id")
-                .agg(F.collect_set("target").alias("_used"))
-            )
-            scores = scores.join(used_sets, "query_id", "left").filter(
-                F.col("_used").isNull() | ~F.array_contains(F.col("_used"), F.col("target"))
-            ).drop("_used")
-        return top_k(scores, k)
+        return _recommend_broadcast(features, indicators, used, k)
     scores = (
         _matches(features, indicators, **hot_options)
         .groupBy("query_id", "target")
@@ -122,6 +106,55 @@ def recommend(
     return top_k(scores, k)
 
 
+def _with_ids(df: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Distinct values of ``key`` with a unique long id, written once so every reader sees the same ids."""
+    return df.select(key).distinct().withColumn(id_col, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def _recommend_broadcast(features: DataFrame, indicators: DataFrame, used: DataFrame | None, k: int) -> DataFrame:
+    """Scoring with a broadcast model and integer keys.
+
+    Queries and targets get long ids first, so the large aggregate over
+    every (query, target) candidate hashes two fixed-width longs rather than
+    two strings; strings are joined back only for the at most ``k`` rows
+    kept per query.  Features are hash-partitioned by query id once; the
+    product, the sum, the exclusion and the top-k then run on that
+    partitioning.
+    """
+    checkpoint_root(features.sparkSession)
+    queries = _with_ids(features, "query_id", "_q")
+    targets = _with_ids(indicators, "target", "_t")
+    model = F.broadcast(indicators.join(F.broadcast(targets), "target").select("modality", "feature", "_t", "llr_micro"))
+    by_query = features.select("query_id", "modality", "feature").join(queries, "query_id").repartition("_q")
+    scores = (
+        by_query.join(model, ["modality", "feature"])
+        .groupBy("_q", "_t")
+        .agg(F.sum("llr_micro").alias("score_micro"))
+    )
+    if used is not None:
+        used_sets = (
+            used.select("query_id", "target")
+            .join(queries, "query_id")
+            .join(F.broadcast(targets), "target")
+            .repartition("_q")
+            .groupBy("_q")
+            .agg(F.collect_set("_t").alias("_used"))
+        )
+        scores = scores.join(used_sets, "_q", "left").filter(
+            F.col("_used").isNull() | ~F.array_contains(F.col("_used"), F.col("_t"))
+        )
+    # Ties on score are broken by target name, so the names join in before ranking,
+    # on the few rows that can still be in the top k: a per-query cut by score alone
+    # keeps every row tied with the k-th.
+    w = Window.partitionBy("_q").orderBy(F.desc("score_micro"))
+    near_top = scores.withColumn("_r", F.rank().over(w)).filter(F.col("_r") <= k)
+    named = near_top.join(F.broadcast(targets), "_t").select("_q", "target", "score_micro")
+    ranked = top_k(named.withColumnRenamed("_q", "query_id"), k)
+    return ranked.withColumnRenamed("query_id", "_q").join(queries, "_q").select(
+        "query_id", "rank", "target", "score_micro"
+    )
+
+
 def used_hashtags(features: DataFrame, primary: str = "hashtag") -> DataFrame:
     """The query's own primary-modality features, as targets to exclude."""
     return features.filter(F.col("modality") == primary).select("query_id", F.col("feature").alias("target"))
