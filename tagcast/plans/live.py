@@ -144,11 +144,11 @@ def report_text(fields: DataFrame) -> DataFrame:
     body = F.concat_ws(
         "\n",
         rule,
-        F.lit("full tweet:"),
+        F.lit("raw message:"),
         F.col("raw"),
         F.lit("text:"),
         F.col("text"),
-        F.lit("userWordsVec:"),
+        F.lit("known words:"),
         F.col("known_words"),
         F.lit("hashtags used:"),
         F.array_join(F.col("hashtags_used"), " "),

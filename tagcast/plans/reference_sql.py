@@ -359,6 +359,12 @@ lfeatures as (
     select query_id, {_clean('unnest(hashtags)')} as t from lposts) where t <> ''
   union
   select distinct query_id, 'mention', m from (select query_id, unnest(mentions) as m from lposts) where m <> '')"""
+_LIVE_WORDS_IN_ORDER = f"""
+words_in_order as (
+  select query_id, array_to_string(list_transform(
+           case when s = '' then []::varchar[] else regexp_split_to_array(s, '{_AWS}') end,
+           lambda t: lower(regexp_replace(t, '[^A-Za-z0-9]', '', 'g'))), ' ') as text
+  from (select query_id, regexp_replace(body, '{_AWS}$', '') as s from lposts))"""
 LIVE_FEATURES_SQL = _with(LIVE_CLASSIFIED, _LIVE_FEATURES) + "select query_id, modality, feature from lfeatures"
 LIVE_FEATURES_ARCHIVE_PROFILE_SQL = _with(LIVE_CLASSIFIED, _LIVE_FEATURES_ARCHIVE) + (
     "select query_id, modality, feature from lfeatures"
@@ -370,10 +376,22 @@ EXTRACT_LIVE_INTERACTIONS_SQL = _with(
 ) + "select modality, row_id, item from pairs"
 
 
-def _live_recommend(features: str, exclude: bool = True) -> str:
+_LIVE_TRACKED = f"""
+terms as (select distinct lower(regexp_replace(term, '^{_UWS}|{_UWS}$', '', 'g')) as term
+          from tracked_terms where active),
+ltoks as (select query_id, unnest(list_transform(regexp_split_to_array(body, '{_UWS}'), lambda x: {_clean('x')})) as tok
+          from lposts),
+tracked as (select query_id, list_sort(list_distinct(list(tok))) as matched_terms
+            from ltoks join terms on terms.term = ltoks.tok and terms.term <> '' group by query_id)"""
+
+
+def _live_recommend(features: str, exclude: bool = True, tracked_only: bool = False) -> str:
     excl = """where not exists (select 1 from lfeatures u
                     where u.query_id = s.query_id and u.modality = 'hashtag' and u.feature = s.target)""" if exclude else ""
-    return _with(POSTS, pairs_fragment(), cco_fragment(), top_fragment(), LIVE_CLASSIFIED, features) + f""",
+    if tracked_only:
+        excl += (" and " if excl else "where ") + "s.query_id in (select query_id from tracked)"
+    extra = (_LIVE_TRACKED,) if tracked_only else ()
+    return _with(POSTS, pairs_fragment(), cco_fragment(), top_fragment(), LIVE_CLASSIFIED, features, *extra) + f""",
 scores as (
   select f.query_id, m.target, sum(m.llr_micro)::bigint as score_micro
   from lfeatures f join indicators m on m.modality = f.modality and m.feature = f.feature group by all)
@@ -383,6 +401,12 @@ select query_id, rank, target, score_micro from (
 
 
 RECOMMEND_LIVE_POSTS_SQL = _live_recommend(_LIVE_FEATURES)
+RECOMMEND_LIVE_STREAM_SQL = _live_recommend(_LIVE_FEATURES, tracked_only=True)
+READ_POST_STREAM_SQL = "select stream_seq, received_at, payload from live_posts"
+TRACK_TERMS_STREAM_SQL = _with(LIVE_CLASSIFIED, _LIVE_TRACKED) + "select query_id, matched_terms from tracked"
+ENRICH_STREAM_SQL = _with(LIVE_CLASSIFIED, _LIVE_FEATURES, _LIVE_TRACKED) + (
+    "select query_id, modality, feature from lfeatures where query_id in (select query_id from tracked)"
+)
 RECOMMEND_KEEP_USED_SQL = _live_recommend(_LIVE_FEATURES, exclude=False)
 RECOMMEND_LIVE_ARCHIVE_PROFILE_SQL = _live_recommend(_LIVE_FEATURES_ARCHIVE)
 _LIVE_MODEL = _with(POSTS, pairs_fragment(), cco_fragment(), top_fragment(), LIVE_CLASSIFIED, _LIVE_FEATURES)
@@ -410,6 +434,35 @@ select p.query_id, coalesce(k.known_words, '') as known_words from lposts p left
   group by query_id) k on k.query_id = p.query_id"""
 
 
+RENDER_REPORTS_SQL = _with(
+    POSTS, pairs_fragment(), cco_fragment(), top_fragment(), _VOCAB, LIVE_CLASSIFIED, _LIVE_FEATURES, _LIVE_WORDS_IN_ORDER
+) + """,
+scores as (
+  select f.query_id, m.target, sum(m.llr_micro)::bigint as score_micro
+  from lfeatures f join indicators m on m.modality = f.modality and m.feature = f.feature group by all),
+recs as (
+  select query_id, rank, target, score_micro from (
+    select query_id, row_number() over (partition by query_id order by score_micro desc, target) as rank,
+           target, score_micro from scores s
+    where not exists (select 1 from lfeatures u
+                      where u.query_id = s.query_id and u.modality = 'hashtag' and u.feature = s.target))
+  where rank <= 4),
+lines as (
+  select query_id, list(target || ' : ' || (score_micro // 1000000)::varchar || '.'
+                        || lpad((score_micro % 1000000)::varchar, 6, '0') order by rank) as recommended
+  from recs group by query_id),
+known as (
+  select query_id, array_to_string(list_sort(list(feature)), ' ') as known_words
+  from lfeatures f where modality = 'word'
+    and exists (select 1 from vocab v where v.modality = 'word' and v.item = f.feature)
+  group by query_id)
+select p.query_id, p.raw, w.text, coalesce(k.known_words, '') as known_words,
+       list_transform(p.hashtags, lambda h: lower(h)) as hashtags_used,
+       coalesce(l.recommended, []::varchar[]) as recommended
+from lposts p join words_in_order w on w.query_id = p.query_id
+left join known k on k.query_id = p.query_id left join lines l on l.query_id = p.query_id"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -471,4 +524,9 @@ def reference_queries() -> dict[str, str]:
         "exclude_used": EXCLUDE_USED_SQL,
         "encode_features": ENCODE_FEATURES_SQL,
         "known_words": KNOWN_WORDS_SQL,
+        "render_reports": RENDER_REPORTS_SQL,
+        "read_post_stream": READ_POST_STREAM_SQL,
+        "track_terms_stream": TRACK_TERMS_STREAM_SQL,
+        "enrich_stream": ENRICH_STREAM_SQL,
+        "recommend_live_stream": RECOMMEND_LIVE_STREAM_SQL,
     }

@@ -63,8 +63,8 @@ def write_pairs(interactions: DataFrame, path: str, mode: str = "overwrite") ->
 def read_pair_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read raw pair files as (file_name, line), one row per ``\\n``-ended line.
 
-    Only ``\\n`` ends a line, so a carriage return stays in the item as the
-    original reader saw it.
+    Only ``\\n`` ends a line, so a carriage return written inside an item
+    is read back as part of it.
     """
     return spark.read.option("lineSep", "\n").text(paths).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("line")
