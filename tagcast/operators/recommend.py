@@ -85,57 +85,38 @@ def recommend(
 ) -> DataFrame:
     """Top-``k`` targets per query; ``used`` targets are removed before the cut.
 
-    The per-modality products and their sum are fused into one aggregate.
-
-    When the model has at most ``broadcast_rows`` indicators, features are
-    hash-partitioned by ``query_id`` once and the model is broadcast: the
-    product, the sum per (query, target), the exclusion of used targets and
-    the top-k all run on that one partitioning, with no further shuffle.
-    Larger models are joined by a shuffle on (modality, feature) with the
-    hottest features salted.
-    """
-    if model_fits_broadcast(indicators, broadcast_rows):
-        return _recommend_broadcast(features, indicators, used, k)
-    scores = (
-        _matches(features, indicators, **hot_options)
-        .groupBy("query_id", "target")
-        .agg(F.sum("llr_micro").alias("score_micro"))
-    )
-    if used is not None:
-        scores = exclude_used(scores, used)
-    return top_k(scores, k)
-
-
-def _with_ids(df: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Distinct values of ``key`` with a unique long id, written once so every reader sees the same ids."""
-    return df.select(key).distinct().withColumn(id_col, F.monotonically_increasing_id()).checkpoint(eager=True)
-
-
-def _recommend_broadcast(features: DataFrame, indicators: DataFrame, used: DataFrame | None, k: int) -> DataFrame:
-    """Scoring with a broadcast model and integer keys.
-
-    Queries and targets get long ids first, so the large aggregate over
+    Queries and targets first get long ids, so the large aggregate over
     every (query, target) candidate hashes two fixed-width longs rather than
-    two strings; strings are joined back only for the at most ``k`` rows
-    kept per query.  Features are hash-partitioned by query id once; the
+    two strings; names are joined back only for rows that can still reach
+    the top ``k``.
+
+    When the model has at most ``broadcast_rows`` indicators it is
+    broadcast, and features are hash-partitioned by query id once: the
     product, the sum, the exclusion and the top-k then run on that
-    partitioning.
+    partitioning with no further shuffle.  A larger model is joined by a
+    shuffle on (modality, feature) with the features most queries share
+    salted over several tasks.
     """
     checkpoint_root(features.sparkSession)
+    small = model_fits_broadcast(indicators, broadcast_rows)
     queries = _with_ids(features, "query_id", "_q")
     targets = _with_ids(indicators, "target", "_t")
-    model = F.broadcast(indicators.join(F.broadcast(targets), "target").select("modality", "feature", "_t", "llr_micro"))
-    by_query = features.select("query_id", "modality", "feature").join(queries, "query_id").repartition("_q")
-    scores = (
-        by_query.join(model, ["modality", "feature"])
-        .groupBy("_q", "_t")
-        .agg(F.sum("llr_micro").alias("score_micro"))
+    target_ids = F.broadcast(targets) if small else targets
+    model = indicators.join(target_ids, "target").select("modality", "feature", "_t", "llr_micro")
+    feats = features.select("query_id", "modality", "feature").join(queries, "query_id").select(
+        "_q", "modality", "feature"
     )
+    if small:
+        matches = feats.repartition("_q").join(F.broadcast(model), ["modality", "feature"])
+    else:
+        shared = feats.groupBy("modality", "feature").agg(F.count(F.lit(1)).alias("_n"))
+        matches = salted_join(feats, model, ["modality", "feature"], shared, "_n", spread=["_q"], **hot_options)
+    scores = matches.groupBy("_q", "_t").agg(F.sum("llr_micro").alias("score_micro"))
     if used is not None:
         used_sets = (
             used.select("query_id", "target")
             .join(queries, "query_id")
-            .join(F.broadcast(targets), "target")
+            .join(target_ids, "target")
             .repartition("_q")
             .groupBy("_q")
             .agg(F.collect_set("_t").alias("_used"))
@@ -143,18 +124,25 @@ def _recommend_broadcast(features: DataFrame, indicators: DataFrame, used: DataF
         scores = scores.join(used_sets, "_q", "left").filter(
             F.col("_used").isNull() | ~F.array_contains(F.col("_used"), F.col("_t"))
         )
-    # Ties on score are broken by target name, so the names join in before ranking,
-    # on the few rows that can still be in the top k: a per-query cut by score alone
+    # Ties on score are broken by target name, so names join in before the final
+    # ranking, on the rows that can still be in the top k: a cut by score alone
     # keeps every row tied with the k-th.
     w = Window.partitionBy("_q").orderBy(F.desc("score_micro"))
     near_top = scores.withColumn("_r", F.rank().over(w)).filter(F.col("_r") <= k)
-    named = near_top.join(F.broadcast(targets), "_t").select("_q", "target", "score_micro")
-    ranked = top_k(named.withColumnRenamed("_q", "query_id"), k)
-    return ranked.withColumnRenamed("query_id", "_q").join(queries, "_q").select(
-        "query_id", "rank", "target", "score_micro"
+    named = near_top.join(target_ids, "_t").select(F.col("_q").alias("query_id"), "target", "score_micro")
+    return (
+        top_k(named, k)
+        .withColumnRenamed("query_id", "_q")
+        .join(queries, "_q")
+        .select("query_id", "rank", "target", "score_micro")
     )
 
 
+def _with_ids(df: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Distinct values of ``key`` with a unique long id, written once so every reader sees the same ids."""
+    return df.select(key).distinct().withColumn(id_col, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
 def used_hashtags(features: DataFrame, primary: str = "hashtag") -> DataFrame:
     """The query's own primary-modality features, as targets to exclude."""
     return features.filter(F.col("modality") == primary).select("query_id", F.col("feature").alias("target"))

@@ -112,3 +112,12 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small, pairs):
             assert banned not in plan
     assert "WindowGroupLimit" in _plan(trained.indicators)
     assert "WindowGroupLimit" in _plan(broadcast)
+
+
+def test_shuffle_and_broadcast_scoring_agree(spark, small):
+    model = archive.archive_model(spark, small)
+    features = ix.features_from_interactions(ix.interaction_matrix(archive.archive_interactions(spark, small)))
+    used = rc.used_hashtags(features)
+    fast = rc.recommend(features, model.indicators, used)
+    salted = rc.recommend(features, model.indicators, used, broadcast_rows=0, hot_rows=20, rows_per_salt=10)
+    assert_same_rows(rows_of(salted), rows_of(fast), "salted scoring")
