@@ -21,6 +21,11 @@ RESULTS_PER_TEXT = 10
 BROADCAST_MODEL_ROWS = 2_000_000
 
 
+# Product rows each scoring task should aggregate, and the most partitions used.
+MATCH_ROWS_PER_TASK = 2_000_000
+MAX_PRODUCT_PARTITIONS = 100_000
+
+
 def model_fits_broadcast(indicators: DataFrame, limit: int = BROADCAST_MODEL_ROWS) -> bool:
     """True when the indicator table has at most ``limit`` rows."""
     return indicators.limit(limit + 1).count() <= limit
@@ -107,7 +112,8 @@ def recommend(
         "_q", "modality", "feature"
     )
     if small:
-        matches = feats.repartition("_q").join(F.broadcast(model), ["modality", "feature"])
+        parts = _partitions_for_matches(feats, model)
+        matches = feats.repartition(parts, "_q").join(F.broadcast(model), ["modality", "feature"])
     else:
         shared = feats.groupBy("modality", "feature").agg(F.count(F.lit(1)).alias("_n"))
         matches = salted_join(feats, model, ["modality", "feature"], shared, "_n", spread=["_q"], **hot_options)
@@ -138,6 +144,23 @@ def recommend(
     )
 
 
+def _partitions_for_matches(feats: DataFrame, model: DataFrame) -> int:
+    """Partitions for the query-partitioned product, from its exact output size.
+
+    The broadcast join multiplies each feature row by the number of
+    indicators holding that feature, so the shuffle feeding it is small
+    while the product is not; sizing partitions by the shuffle's own bytes
+    would leave a few tasks with nearly all the work.  The product's row
+    count is the sum, over distinct features, of (queries holding it) x
+    (indicators holding it): two small aggregates and one number.
+    """
+    on_queries = feats.groupBy("modality", "feature").agg(F.count(F.lit(1)).alias("_nq"))
+    on_model = model.groupBy("modality", "feature").agg(F.count(F.lit(1)).alias("_nm"))
+    rows = on_queries.join(on_model, ["modality", "feature"]).agg(F.sum(F.col("_nq") * F.col("_nm"))).first()[0]
+    base = int(feats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, min(MAX_PRODUCT_PARTITIONS, -(-int(rows or 0) // MATCH_ROWS_PER_TASK)))
+
+
 def _with_ids(df: DataFrame, key: str, id_col: str) -> DataFrame:
     """Distinct values of ``key`` with a unique long id, written once so every reader sees the same ids."""
     return df.select(key).distinct().withColumn(id_col, F.monotonically_increasing_id()).checkpoint(eager=True)
