@@ -2,13 +2,12 @@
 
 Jobs that cut lineage, checkpoint a stream or write intermediate tables do so
 under the shared folder the cluster names in ``spark.checkpoint.dir``.  Only
-when that setting is absent (a local session, a test) do we pick a private
-folder and register it as the checkpoint directory.
+when that setting is absent do they use a folder of the session's warehouse,
+which the driver and all executors can reach too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,14 +16,14 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a local one only if unset."""
+    """Return the session's checkpoint folder, setting one in the warehouse only if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="tagcast-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

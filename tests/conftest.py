@@ -10,6 +10,7 @@ import datetime as dt
 import decimal
 import glob
 import os
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -31,6 +32,8 @@ def make_spark() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tagcast-tests-"))
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
