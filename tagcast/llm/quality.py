@@ -51,13 +51,8 @@ def count_statistics(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
     )
-    windows = F.when(
-        F.size("words") >= size,
-        F.transform(
-            F.sequence(F.lit(0), F.size("words") - size),
-            lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(size)]),
-        ),
-    )
+    shifted = [F.slice("words", k + 1, F.greatest(F.size("words") - size + 1, F.lit(0))) for k in range(size)]
+    windows = F.transform(F.arrays_zip(*shifted), F.xxhash64)
     second = first.select(
         "doc_id",
         "lang",

@@ -4,7 +4,7 @@ Two 64-bit fingerprints that differ in at most ``d`` bits agree on at least
 one of ``d + 1`` blocks of bits.  Each distinct fingerprint therefore goes to
 ``d + 1`` buckets, one per block, and Spark deals the buckets out.  A bucket
 that holds too many fingerprints is split again by blocks of its other bits,
-which loses no pair.
+which loses no pair.  After two splits its fingerprints share at least 22 bits.
 
 Inside a task the fingerprints are sorted by Gray rank, so neighbours share
 most bits.  Upper nodes hold the bits that all fingerprints below them share.
@@ -27,8 +27,9 @@ from tagcast.session import checkpoint_root, table_path
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-#: A bucket with more fingerprints than this is split by further bits.
+#: A bucket with more fingerprints than this is split by further bits, at most so often.
 BUCKET_ROWS = 500_000
+SPLITS = 2
 
 _ALL = (1 << 64) - 1
 _HASHES_AT_ONCE = 1 << 16
@@ -106,18 +107,20 @@ def _links(codes: DataFrame, distance: int, bucket_rows: int) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``distance`` bits, through others or directly."""
     masks = _split(0, distance)
     waiting = codes.select("code", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
+    waiting = waiting.withColumn("bucket", F.col("code").bitwiseAND(F.col("mask")))
     ready = None
-    while True:
-        waiting = waiting.withColumn("bucket", F.col("code").bitwiseAND(F.col("mask")))
+    for _ in range(SPLITS):
         large = waiting.groupBy("mask", "bucket").count().filter(F.col("count") > bucket_rows).drop("count").checkpoint()
-        fits = waiting.join(large, ["mask", "bucket"], "left_anti") if (split := not large.isEmpty()) else waiting
-        ready = fits if ready is None else ready.unionByName(fits)
-        if not split:
+        if large.isEmpty():
             break
+        fits = waiting.join(large, ["mask", "bucket"], "left_anti")
+        ready = fits if ready is None else ready.unionByName(fits)
         finer = {m: _split(m, distance) for m in masks}
         options = F.create_map(*[x for m, own in finer.items() for x in (F.lit(_signed(m)), F.array(*[F.lit(_signed(s)) for s in own]))])
         waiting = waiting.join(large, ["mask", "bucket"], "left_semi").select("code", F.explode(options[F.col("mask")]).alias("mask"))
+        waiting = waiting.withColumn("bucket", F.col("code").bitwiseAND(F.col("mask")))
         masks = [s for own in finer.values() for s in own]
+    ready = waiting if ready is None else ready.unionByName(waiting)
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for mask, found in _whole_buckets(batches, bucket_rows):
