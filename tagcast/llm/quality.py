@@ -52,7 +52,7 @@ def count_statistics(docs: DataFrame) -> DataFrame:
         lines.alias("lines"),
     )
     shifted = [F.slice("words", k + 1, F.greatest(F.size("words") - size + 1, F.lit(0))) for k in range(size)]
-    windows = F.transform(F.arrays_zip(*shifted), F.xxhash64)
+    windows = F.transform(F.arrays_zip(*shifted), lambda x: F.xxhash64(x))
     second = first.select(
         "doc_id",
         "lang",
