@@ -32,15 +32,28 @@ _MARKS = 1 << 23
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``data`` starts, and its hash."""
+    blank = _BLANK[data]
+    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+    return starts, run_hashes(data, starts, np.flatnonzero(~blank[:-1] & blank[1:]) + 1)
+
+
+def _joined(texts: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+
+
+def _cell(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(40)).astype(np.int64) % _CELLS
+
+
 class LineSets:
     """The distinct word hashes of every line of some texts, line by line in order."""
 
     def __init__(self, texts: list[bytes], min_words: int) -> None:
-        joined = b"\n" + b"\n".join(texts) + b"\n"
-        data = np.frombuffer(joined, np.uint8)
-        blank, breaks = _BLANK[data], np.flatnonzero(data == 10)
-        starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
-        hashes = run_hashes(data, starts, np.flatnonzero(~blank[:-1] & blank[1:]) + 1)
+        data = _joined(texts)
+        breaks = np.flatnonzero(data == 10)
+        starts, hashes = _word_hashes(data)
         line = np.searchsorted(breaks, starts) - 1
         order = np.lexsort((hashes, line))
         hashes, line = hashes[order], line[order]
@@ -53,6 +66,7 @@ class LineSets:
         first = np.searchsorted(breaks, text_starts)
         self.text = np.searchsorted(first, self.lines, side="right") - 1
         self.place = self.lines - first[self.text]
+        self.raw = run_hashes(data, breaks[self.lines] + 1, breaks[self.lines + 1]).view(np.int64)
         if len(self.lines):
             mixed = self.words * np.uint64(0x9E3779B97F4A7C15)
             sums = np.add.reduceat(mixed ^ mixed >> np.uint64(29), self.begins)
@@ -61,20 +75,20 @@ class LineSets:
             self.names = np.empty(0, np.int64)
 
 
-def _sets(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[tuple[pd.DataFrame, LineSets]]:
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
     for batch in batches:
         texts = batch["text"].tolist()
         for a, b in blocks(texts):
-            yield batch[a:b], LineSets(texts[a:b], min_words)
+            yield batch[a:b], texts[a:b]
 
 
-def _word_counts(texts: DataFrame, min_words: int) -> np.ndarray:
-    """How often words of each cell occur in lines: cells, not words, so the result has a fixed size."""
+def _word_counts(texts: DataFrame) -> np.ndarray:
+    """How often words of each cell occur: cells, not words, so the result has a fixed size."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(_CELLS, np.int64)
-        for _, found in _sets(batches, min_words):
-            counts += np.bincount((found.words >> np.uint64(40)).astype(np.int64) % _CELLS, minlength=_CELLS)
+        for _, some in _parts(batches):
+            counts += np.bincount(_cell(_word_hashes(_joined(some))[1]), minlength=_CELLS)
         if counts.any():
             yield pd.DataFrame({"part": np.arange(_CELLS // _SLICE), "counts": list(counts.reshape(-1, _SLICE))})
 
@@ -97,11 +111,12 @@ def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float, min_words:
     """One row for each line: its set's name, size, sketch and rarest words."""
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch, found in _sets(batches, min_words):
+        for batch, some in _parts(batches):
+            found = LineSets(some, min_words)
             if not len(found.lines):
                 continue
             owner = np.repeat(np.arange(len(found.lines)), found.sizes)
-            rarity = counts.value[(found.words >> np.uint64(40)).astype(np.int64) % _CELLS]
+            rarity = counts.value[_cell(found.words)]
             order = np.lexsort((found.words, rarity, owner))
             rank = np.arange(len(owner)) - np.repeat(found.begins, found.sizes)
             length = found.sizes - np.ceil(similarity * found.sizes - 1e-9).astype(np.int64) + 1
@@ -113,6 +128,7 @@ def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float, min_words:
                     "key_text": batch["key_text"].array[found.text],
                     "piece": found.place,
                     "name": found.names,
+                    "raw": found.raw,
                     "size": found.sizes,
                     "sketch": np.bitwise_xor.reduceat(bits, found.begins).view(np.int64),
                     "prefix": np.split((found.words[rare] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.cumsum(length)[:-1]),
@@ -120,14 +136,14 @@ def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float, min_words:
             )
 
     return texts.mapInPandas(
-        looked_up, "key_id long, key_text long, piece int, name long, size int, sketch long, prefix array<int>"
+        looked_up, "key_id long, key_text long, piece int, name long, raw long, size int, sketch long, prefix array<int>"
     )
 
 
-def _marked(names: DataFrame) -> np.ndarray:
-    """A bit for each name, in a map of fixed size."""
-    bit = F.pmod("name", F.lit(_MARKS))
-    words = names.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(name, {_MARKS}) & 63 as int))").alias("bit"))
+def _marked(lines: DataFrame) -> np.ndarray:
+    """A bit for each line's hash, in a map of fixed size."""
+    bit = F.pmod("raw", F.lit(_MARKS))
+    words = lines.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(raw, {_MARKS}) & 63 as int))").alias("bit"))
     marks = np.zeros(_MARKS // 64, np.int64)
     for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
         marks[row.word] = row.bits
@@ -135,17 +151,20 @@ def _marked(names: DataFrame) -> np.ndarray:
 
 
 def _whole_sets(texts: DataFrame, marks: Broadcast, min_words: int) -> DataFrame:
-    """The whole word sets of the marked lines."""
+    """The whole word sets of the marked lines, each word as 32 bits of its hash."""
 
     def fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, found in _sets(batches, min_words):
-            bit = found.names % _MARKS
+        for _, some in _parts(batches):
+            data = _joined(some)
+            breaks = np.flatnonzero(data == 10)
+            bit = run_hashes(data, breaks[:-1] + 1, breaks[1:]).view(np.int64) % _MARKS
             hit = np.flatnonzero(marks.value[bit >> 6] >> (bit & 63) & 1)
-            words = [found.words[found.begins[i] : found.begins[i] + found.sizes[i]].view(np.int64) for i in hit]
-            if words:
-                yield pd.DataFrame({"name": found.names[hit], "words": words})
+            found = LineSets([data[breaks[i] + 1 : breaks[i + 1]].tobytes() for i in hit], min_words)
+            words = (found.words >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            if len(found.lines):
+                yield pd.DataFrame({"name": found.names, "words": np.split(words, found.begins[1:])})
 
-    return texts.mapInPandas(fetched, "name long, words array<long>")
+    return texts.mapInPandas(fetched, "name long, words array<int>")
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
@@ -175,15 +194,15 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     share = spark.sparkContext.broadcast
     texts = docs.select(*document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     path = run_folder(spark, "lines")
-    _prefixes(texts, share(_word_counts(texts, min_words)), similarity, min_words).write.parquet(path)
+    _prefixes(texts, share(_word_counts(texts)), similarity, min_words).write.parquet(path)
     lines = spark.read.parquet(path)
     place = F.struct("key_id", "key_text", "piece")
     sets = lines.groupBy("name").agg(
         F.min(place).alias("first"),
         F.max(place).alias("last"),
-        *[F.any_value(c).alias(c) for c in ("size", "sketch", "prefix")],
+        *[F.any_value(c).alias(c) for c in ("raw", "size", "sketch", "prefix")],
     )
-    looked_up = sets.select("name", "size", "sketch", F.posexplode("prefix").alias("rank", "word"))
+    looked_up = sets.select("name", "raw", "size", "sketch", F.posexplode("prefix").alias("rank", "word"))
     suspects = (
         looked_up.alias("a")
         .join(
@@ -191,16 +210,15 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
             (F.col("a.word") == F.col("b.word")) & (F.col("a.name") != F.col("b.name")) & _may_match("a", "b", similarity),
             "left_semi",
         )
-        .select("name")
-        .distinct()
+        .select("name", "raw", "size", "sketch", "rank", "word")
         .checkpoint()
     )
     whole = _whole_sets(texts, share(_marked(suspects)), min_words).groupBy("name").agg(F.any_value("words").alias("words"))
     compared = (
-        sets.join(suspects, "name", "left_semi")
+        sets.select("name", "first")
         .join(whole, "name")
-        .select("name", "first", "size", "sketch", "words", F.posexplode("prefix").alias("rank", "word"))
-        .checkpoint()
+        .join(suspects.drop("raw"), "name")
+        .select("name", "first", "size", "sketch", "words", "rank", "word")
     )
     shared = F.size(F.array_intersect("a.words", "b.words"))
     same = shared >= similarity * (F.col("a.size") + F.col("b.size") - shared) - 1e-9

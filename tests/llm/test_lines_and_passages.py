@@ -73,10 +73,10 @@ def test_later_copies_of_a_passage_go(spark):
         (2, "The first part is here. Not the rest of it.", 1, "", 0, ""),
         (None, None, None, None, None, None),
         (5, "", 0, "", 0, ""),
-        (6, "word " * 60 + "stop. " + "other. ", 1, "", 0, ""),
+        (6, "word " * 96 + "stop. " + "other. ", 1, "", 0, ""),
     ]
     got = {r.doc_id: r.text for r in sentences.without_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got[3] == "Later text. Own end of three."
     assert got[1] == rows[1][1] and got[2] == rows[2][1] and got[None] is None and got[5] == ""
-    assert len(got[6].split()) < 62
+    assert len(got[6].split()) < 98
     assert sentences.without_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
