@@ -194,15 +194,16 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     share = spark.sparkContext.broadcast
     texts = docs.select(*document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     path = run_folder(spark, "lines")
-    _prefixes(texts, share(_word_counts(texts)), similarity, min_words).write.parquet(path)
-    lines = spark.read.parquet(path)
+    _prefixes(texts, share(_word_counts(texts)), similarity, min_words).write.parquet(f"{path}/lines")
+    lines = spark.read.parquet(f"{path}/lines")
     place = F.struct("key_id", "key_text", "piece")
-    sets = lines.groupBy("name").agg(
+    lines.groupBy("name").agg(
         F.min(place).alias("first"),
         F.max(place).alias("last"),
         *[F.any_value(c).alias(c) for c in ("raw", "size", "sketch", "prefix")],
-    )
-    looked_up = sets.select("name", "raw", "size", "sketch", F.posexplode("prefix").alias("rank", "word"))
+    ).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+    looked_up = sets.select("name", "size", "sketch", F.posexplode("prefix").alias("rank", "word"))
     suspects = (
         looked_up.alias("a")
         .join(
@@ -210,14 +211,15 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
             (F.col("a.word") == F.col("b.word")) & (F.col("a.name") != F.col("b.name")) & _may_match("a", "b", similarity),
             "left_semi",
         )
-        .select("name", "raw", "size", "sketch", "rank", "word")
+        .select("name", "size", "sketch", "rank", "word")
         .checkpoint()
     )
-    whole = _whole_sets(texts, share(_marked(suspects)), min_words).groupBy("name").agg(F.any_value("words").alias("words"))
+    marked = _marked(sets.join(suspects, "name", "left_semi"))
+    whole = _whole_sets(texts, share(marked), min_words).groupBy("name").agg(F.any_value("words").alias("words"))
     compared = (
         sets.select("name", "first")
         .join(whole, "name")
-        .join(suspects.drop("raw"), "name")
+        .join(suspects, "name")
         .select("name", "first", "size", "sketch", "words", "rank", "word")
     )
     shared = F.size(F.array_intersect("a.words", "b.words"))
