@@ -172,6 +172,7 @@ def linked_codes(codes: np.ndarray, mask: int, distance: int) -> tuple[np.ndarra
         ones.append(ones[-1][::2] & ones[-1][1::2])
         zeros.append(zeros[-1][::2] & zeros[-1][1::2])
 
+    buckets = ones[0] & mask
     groups = np.arange(size)
     top = len(ones) - 1
     waiting = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))]
@@ -180,6 +181,8 @@ def linked_codes(codes: np.ndarray, mask: int, distance: int) -> tuple[np.ndarra
         if len(a) > _PAIRS_AT_ONCE:
             waiting.append((level, a[_PAIRS_AT_ONCE:], b[_PAIRS_AT_ONCE:]))
             a, b = a[:_PAIRS_AT_ONCE], b[:_PAIRS_AT_ONCE]
+        joint = buckets[b << level] <= buckets[(a + 1 << level) - 1]  # in order, so others share no bucket
+        a, b = a[joint], b[joint]
         apart = (ones[level][a] & zeros[level][b]) | (zeros[level][a] & ones[level][b])
         near = (np.bitwise_count(apart) <= distance) & (apart & mask == 0)
         a, b = a[near], b[near]
