@@ -27,7 +27,7 @@ from tagcast.session import table_path
 #: How byte-level vocabularies cut a text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pairs of tokens that a worker remembers as checked.
-_PAIRS_REMEMBERED = 2_000_000
+_PAIRS_REMEMBERED = 600_000
 
 
 def _byte_letters() -> dict[str, int]:

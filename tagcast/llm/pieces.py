@@ -13,7 +13,7 @@ import numpy as np
 
 _BYTES_AT_ONCE = 1 << 20
 #: Tokens that one memory holds before it starts anew.
-_REMEMBERED = 12_000_000
+_REMEMBERED = 6_000_000
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone
 
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
