@@ -30,6 +30,8 @@ MIN_GROUP = 100
 CUTOFF = 60.0
 #: Words of average text that each rate is smoothed with, so that short texts are not judged by chance.
 SMOOTHING = 50
+#: Tasks that share the rows of a group in each concentration step.
+SALTS = 16
 #: Least spread of each rate: smaller differences are never odd.
 FLOORS = (0.03, 0.05, 0.08, 0.08)
 
@@ -104,6 +106,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .withColumn("x1", F.sqrt(F.col("n_symbols") / smooth))
         .withColumn("x2", F.sqrt(F.col("n_repeat_words") / smooth))
         .withColumn("x3", F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 10)))
+        .withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
         .checkpoint()
     )
     sources = counted.filter("not base_failed").groupBy("lang", "source").count().filter(F.col("count") >= MIN_GROUP)
@@ -114,7 +117,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .withColumn("group", F.when(F.col("own").isNull(), F.concat(F.lit("rest of "), "group")).otherwise(F.col("group")))
         .drop("own")
     )
-    estimates = concentrated(grouped.filter("not base_failed").select("group", *_RATES))
+    estimates = concentrated(grouped.filter("not base_failed").select("group", "salt", *_RATES))
     judged = grouped.join(estimates, "group", "left").withColumn("distance", _distance())
     return judged.select(
         "doc_id",
@@ -159,7 +162,8 @@ def concentrated(rows: DataFrame) -> DataFrame:
 def _nearest(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Sums over the nearest rows of each group and start, up to the band of distance that completes them."""
     band = F.floor(8 * F.log2(_distance() + 1e-6)).cast("int")
-    bands = rows.join(found, "group").groupBy("group", "start", F.least(band, F.lit(400)).alias("band")).agg(F.count("*").alias("n"), *_sums())
+    spread = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    bands = rows.join(spread, ["group", "salt"]).groupBy("group", "start", F.least(band, F.lit(400)).alias("band")).agg(F.count("*").alias("n"), *_sums())
     whole = Window.partitionBy("group", "start")
     before = whole.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     near = (
