@@ -181,7 +181,7 @@ def linked_codes(codes: np.ndarray, mask: int, distance: int) -> tuple[np.ndarra
         if len(a) > _PAIRS_AT_ONCE:
             waiting.append((level, a[_PAIRS_AT_ONCE:], b[_PAIRS_AT_ONCE:]))
             a, b = a[:_PAIRS_AT_ONCE], b[:_PAIRS_AT_ONCE]
-        joint = buckets[b << level] <= buckets[(a + 1 << level) - 1]  # in order, so others share no bucket
+        joint = (buckets[b << level] <= buckets[(a + 1 << level) - 1]) & (b << level < len(codes))  # others share no bucket
         a, b = a[joint], b[joint]
         apart = (ones[level][a] & zeros[level][b]) | (zeros[level][a] & ones[level][b])
         near = (np.bitwise_count(apart) <= distance) & (apart & mask == 0)
