@@ -144,16 +144,17 @@ def encode(text: Column, path: str) -> Column:
     return encoded(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def decode(tokens: Column, path: str) -> Column:
-    """The text that token ids spell; bytes that are no UTF-8 become replacement characters."""
+def encode_and_decode(text: Column, path: str) -> Column:
+    """A struct of a text's ``tokens`` and of the text that they spell (``decoded``), both from one pass."""
     shared = SparkSession.active().sparkContext.broadcast(read_vocabulary(path))
 
-    @F.pandas_udf("string")
-    def decoded(tokens: pd.Series) -> pd.Series:
+    @F.pandas_udf("tokens array<int>, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
         codec = _codec(shared.value)
-        return pd.Series([codec.decode(ids.tolist()) for ids in tokens], dtype=object)
+        tokens = list(codec.encode(texts.tolist()))
+        return pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "decoded": pd.Series([codec.decode(t.tolist()) for t in tokens], dtype=object)})
 
-    return decoded(tokens)
+    return both(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -169,10 +170,10 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and of the text they spell."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_documents(spark.read.parquet(table_path(folder, "documents")), path)
-    return encoded.select(
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    return docs.select("doc_id", encode_and_decode(F.col("text"), path).alias("both")).select(
         "doc_id",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("tokens"), path), 256).alias("decoded_sha256"),
+        F.size("both.tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
