@@ -54,14 +54,16 @@ def extract_incrementally(
     spark = search_posts.sparkSession
     state, held, pairs, rejects = (f"{out}/{n}" for n in ("state", "held", "pairs", "rejects"))
     flat = po.flatten_archive_posts(search_posts)
+    start = _done_batches(spark, state) + 1
     pages = flat.groupBy("page_id").agg(F.min("fetched_at").alias("fetched_at"))
+    if start:  # pages are told by their ids, so the archive may have grown since
+        pages = pages.join(spark.read.parquet(state).select("page_id"), "page_id", "left_anti")
     ordered = with_positions(pages, [F.col("fetched_at"), F.col("page_id")]).select(
-        "page_id", F.floor(F.col("position") / pages_per_batch).cast("int").alias("batch")
+        "page_id", (F.floor(F.col("position") / pages_per_batch).cast("int") + start).alias("batch")
     )
     last = ordered.agg(F.max("batch").alias("b")).first()["b"]
     if last is None:
         return 0
-    start = _done_batches(spark, state) + 1
     ran = 0
     for batch in range(start, last + 1):
         if max_batches is not None and ran >= max_batches:
@@ -72,7 +74,7 @@ def extract_incrementally(
         rows = flat.join(F.broadcast(in_batch) if small else in_batch, "page_id", "left_semi")
         firsts = po.first_copies(rows)
         if batch > 0:
-            firsts = firsts.join(spark.read.parquet(held).select("post_id"), "post_id", "left_anti")
+            firsts = firsts.join(spark.read.parquet(held).filter(F.col("batch") < batch).select("post_id"), "post_id", "left_anti")
         firsts = firsts.checkpoint(eager=True)
         new_pairs = ix.extract_interactions(firsts).select(
             "modality", F.concat_ws(",", "row_id", "item").alias("value")

@@ -139,24 +139,18 @@ def report_fields(posts: DataFrame, model: Model, recommendations: DataFrame) ->
 
 
 def report_text(fields: DataFrame) -> DataFrame:
-    """One text block per post: the report fields between dashed lines."""
-    rule = F.lit("-" * 40)
-    body = F.concat_ws(
-        "\n",
-        rule,
-        F.lit("raw message:"),
-        F.col("raw"),
-        F.lit("text:"),
-        F.col("text"),
-        F.lit("known words:"),
-        F.col("known_words"),
-        F.lit("hashtags used:"),
-        F.array_join(F.col("hashtags_used"), " "),
-        F.lit("hashtags recommended:"),
-        F.array_join(F.transform("recommended", lambda r: F.concat(F.lit("("), r, F.lit(")"))), "\n"),
-        rule,
-    )
-    return fields.select("query_id", body.alias("report"))
+    """One text block per post: suggestions first, then one ``name = value`` line for each field."""
+    suggested = F.when(F.size("recommended") == 0, F.lit("none")).otherwise(F.array_join("recommended", "; "))
+    lines = {
+        "post": F.col("query_id"),
+        "suggest": suggested,
+        "has": F.array_join("hashtags_used", ", "),
+        "known": F.col("known_words"),
+        "words": F.col("text"),
+        "source": F.col("raw"),
+    }
+    block = F.concat_ws("\n", *[F.concat(F.lit(f"{name} = "), value) for name, value in lines.items()])
+    return fields.select("query_id", block.alias("report"))
 
 
 def render_reports(spark: SparkSession, folder: str) -> DataFrame:

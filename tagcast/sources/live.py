@@ -1,8 +1,8 @@
 """Live feed messages: validation and parsing of raw JSON strings.
 
-A message is parsed once into a VARIANT with ``try_parse_json`` (null when
-the payload is not exactly one complete JSON value) and fields are read
-from it by path.  A usable post is a JSON object with a string ``text`` and
+A message is parsed inside an array that ends with the payload's own hash.
+Only a payload that is exactly one complete JSON value leaves that array with
+two elements, so text after the value is noticed.  A usable post is a JSON object with a string ``text`` and
 an object ``entities`` holding arrays ``hashtags`` and ``user_mentions``.
 """
 
@@ -22,7 +22,12 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     reason.  ``query_id`` is ``id_str`` when it is a JSON string, otherwise
     the SHA-256 of the payload.
     """
-    v = F.try_parse_json(F.col("payload"))
+    mark = F.sha2(F.col("payload"), 256)
+    framed = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>"
+    )
+    whole = (F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "string") == mark)
+    v = F.when(whole, F.get(framed, F.lit(0)))
     text_type = F.schema_of_variant(F.try_variant_get(v, "$.text", "variant"))
     entities = F.try_variant_get(v, "$.entities", "map<string,variant>")
     tags = F.try_variant_get(v, "$.entities.hashtags", "array<variant>")
@@ -37,7 +42,7 @@ def classify_messages(raw: DataFrame) -> DataFrame:
         F.schema_of_variant(F.try_variant_get(v, "$.id_str", "variant")) == "STRING",
         F.try_variant_get(v, "$.id_str", "string"),
     )
-    return raw.withColumn("_v", v).select(
+    return raw.select(
         *raw.columns,
         reason.alias("reason"),
         F.coalesce(id_str, F.sha2(F.col("payload"), 256)).alias("query_id"),
