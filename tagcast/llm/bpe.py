@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcast.llm.pieces import PieceMemory
+from tagcast.llm.pieces import PieceMemory, blocks
 from tagcast.session import table_path
 
 #: How byte-level vocabularies cut a text before merging.
@@ -144,17 +144,21 @@ def encode(text: Column, path: str) -> Column:
     return encoded(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def encode_and_decode(text: Column, path: str) -> Column:
-    """A struct of a text's ``tokens`` and of the text that they spell (``decoded``), both from one pass."""
-    shared = SparkSession.active().sparkContext.broadcast(read_vocabulary(path))
+def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``tokens`` and ``decoded``, the text that they spell, for every document; few texts are held at once."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
-    @F.pandas_udf("tokens array<int>, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared.value)
-        tokens = list(codec.encode(texts.tolist()))
-        return pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "decoded": pd.Series([codec.decode(t.tolist()) for t in tokens], dtype=object)})
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for a, b in blocks(texts):
+                tokens = list(codec.encode(texts[a:b]))
+                decoded = [codec.decode(t.tolist()) for t in tokens]
+                yield batch[["doc_id"]][a:b].assign(tokens=tokens, decoded=decoded)
 
-    return both(F.coalesce(text, F.lit("")).cast("binary"))
+    raw = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return raw.mapInPandas(both, "doc_id long, tokens array<int>, decoded string")
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -170,10 +174,9 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and of the text they spell."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = spark.read.parquet(table_path(folder, "documents"))
-    return docs.select("doc_id", encode_and_decode(F.col("text"), path).alias("both")).select(
+    return encode_and_decode(spark.read.parquet(table_path(folder, "documents")), path).select(
         "doc_id",
-        F.size("both.tokens").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("both.tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("both.decoded", 256).alias("decoded_sha256"),
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

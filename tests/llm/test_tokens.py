@@ -25,9 +25,9 @@ def expected(name: str) -> tuple[str, dict[int, list[int]]]:
 def test_byte_pairs_match_the_library(spark):
     path, ids = expected("byte_bpe_50k.json")
     docs = spark.createDataFrame(ROWS, "doc_id long, text string, tokens string")
-    rows = docs.select("doc_id", "text", bpe.encode_and_decode(docs.text, path).alias("b")).collect()
+    rows = bpe.encode_and_decode(docs, path).collect()
     assert len(rows) == len(ROWS)
-    assert all(r.b.tokens == ids[r.doc_id] and r.b.decoded == (r.text or "") for r in rows)
+    assert all(r.tokens == ids[r.doc_id] and r.decoded == (TEXTS[r.doc_id] or "") for r in rows)
     assert {r.doc_id: r.tokens for r in bpe.encode_documents(docs, path).collect()} == ids
 
 
