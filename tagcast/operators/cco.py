@@ -118,7 +118,7 @@ def llr_micro(k11: Column, k12: Column, k21: Column, k22: Column) -> Column:
     return F.floor(F.greatest(g, F.lit(0.0)) * F.lit(1e6) + F.lit(0.5)).cast("bigint")
 
 
-def llr_scores(counts: DataFrame, sampled: DataFrame, n_rows: int, primary: str, **hot_options) -> DataFrame:
+def llr_scores(counts: DataFrame, sampled: DataFrame, n_rows: int, primary: str) -> DataFrame:
     """Attach the full contingency table and LLR to each co-occurring pair.
 
     ``n_rows`` is the universe size ``N``, a single number.
@@ -126,9 +126,7 @@ def llr_scores(counts: DataFrame, sampled: DataFrame, n_rows: int, primary: str,
     marg = item_marginals(sampled)
     a = marg.filter(F.col("modality") == primary).select(F.col("item").alias("target"), F.col("n_rows").alias("a"))
     b = marg.select("modality", F.col("item").alias("feature"), F.col("n_rows").alias("b"))
-    with_a = salted_join(counts, a, ["target"], a, "a", spread=["modality", "feature"], **hot_options)
-    with_b = salted_join(with_a, b, ["modality", "feature"], b, "b", spread=["target"], **hot_options)
-    cells = with_b.withColumn("_n", F.lit(int(n_rows)).cast("bigint")).select(
+    cells = counts.join(a, "target").join(b, ["modality", "feature"]).withColumn("_n", F.lit(int(n_rows)).cast("bigint")).select(
         "modality",
         "target",
         "feature",
@@ -210,6 +208,6 @@ def train_cco(
     trainable = drop_sentinel(matrix.filter(F.col("modality").isin(*settings.modalities)), settings.keep_sentinel_in)
     sampled = downsample(trainable, settings.max_interactions, settings.seed, **hot_options).checkpoint(eager=True)
     counts = cooccurrence_counts(sampled, settings.primary)
-    scored = llr_scores(counts, sampled, n_rows, settings.primary, **hot_options)
+    scored = llr_scores(counts, sampled, n_rows, settings.primary)
     indicators = top_indicators(scored, settings.max_indicators)
     return Trained(matrix, n_rows, sampled, counts, scored, indicators)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagcast import schemas
 from tagcast.operators.cco import TrainSettings
 from tagcast.operators.ordering import with_positions
+from tagcast.session import path_exists
 
 
 @dataclass
@@ -117,6 +118,11 @@ def save_model(model: Model, path: str) -> None:
     )
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model is saved at ``path``; its metadata is written last."""
+    return path_exists(spark, f"{path.rstrip('/')}/metadata/_SUCCESS")
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read a saved model with declared schemas; only listed modalities load."""
     base = path.rstrip("/")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcast.functions import id_suffix
+from tagcast.operators.ordering import with_positions
 
 MISSING_FIELD = "missing_field"
 
@@ -107,7 +108,10 @@ def archive_posts(search_posts: DataFrame) -> DataFrame:
 def limit_posts(posts: DataFrame, n: int = 50000) -> DataFrame:
     """Keep the ``n`` lowest post ids (code-point order) of deduplicated posts.
 
-    Spark plans this as a per-partition top-n followed by one merge of at
-    most ``n`` rows per partition, never a global sort.
+    Only ids are put in order, over range partitions.  The first id beyond
+    the cut then filters the posts where they are.
     """
-    return posts.orderBy("post_id").limit(n).select("post_id", "body", "location", "hashtags", "mentions")
+    ids = with_positions(posts.select("post_id"), [F.col("post_id")])
+    beyond = ids.filter(F.col("position") == n).first()
+    kept = posts if beyond is None else posts.filter(F.col("post_id") < beyond["post_id"])
+    return kept.select("post_id", "body", "location", "hashtags", "mentions")

@@ -16,19 +16,19 @@ from tagcast.session import checkpoint_root
 RESULTS_PER_POST = 4
 RESULTS_PER_TEXT = 10
 
-# A model of at most this many indicator rows is broadcast to every task;
-# the count is checked (reading at most this many rows plus one) first.
-BROADCAST_MODEL_ROWS = 2_000_000
+# A model of at most this size is broadcast to every task; its size is summed up first.
+BROADCAST_MODEL_BYTES = 256 << 20
+# What a row takes beside its strings.
+_ROW_BYTES = 64
 
-
-# Product rows each scoring task should aggregate, and the most partitions used.
+# Product rows each scoring task should aggregate.
 MATCH_ROWS_PER_TASK = 2_000_000
-MAX_PRODUCT_PARTITIONS = 100_000
 
 
-def model_fits_broadcast(indicators: DataFrame, limit: int = BROADCAST_MODEL_ROWS) -> bool:
-    """True when the indicator table has at most ``limit`` rows."""
-    return indicators.limit(limit + 1).count() <= limit
+def model_fits_broadcast(indicators: DataFrame, limit: int = BROADCAST_MODEL_BYTES) -> bool:
+    """True when the indicators take at most ``limit`` bytes in memory."""
+    size = F.octet_length("target") + F.octet_length("feature") + _ROW_BYTES
+    return (indicators.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
 def _matches(features: DataFrame, indicators: DataFrame, **hot_options) -> DataFrame:
@@ -85,7 +85,7 @@ def recommend(
     indicators: DataFrame,
     used: DataFrame | None = None,
     k: int = RESULTS_PER_POST,
-    broadcast_rows: int = BROADCAST_MODEL_ROWS,
+    broadcast_bytes: int = BROADCAST_MODEL_BYTES,
     **hot_options,
 ) -> DataFrame:
     """Top-``k`` targets per query; ``used`` targets are removed before the cut.
@@ -95,7 +95,7 @@ def recommend(
     two strings; names are joined back only for rows that can still reach
     the top ``k``.
 
-    When the model has at most ``broadcast_rows`` indicators it is
+    When the model takes at most ``broadcast_bytes`` it is
     broadcast, and features are hash-partitioned by query id once: the
     product, the sum, the exclusion and the top-k then run on that
     partitioning with no further shuffle.  A larger model is joined by a
@@ -103,7 +103,7 @@ def recommend(
     salted over several tasks.
     """
     checkpoint_root(features.sparkSession)
-    small = model_fits_broadcast(indicators, broadcast_rows)
+    small = model_fits_broadcast(indicators, broadcast_bytes)
     queries = _with_ids(features, "query_id", "_q")
     targets = _with_ids(indicators, "target", "_t")
     target_ids = F.broadcast(targets) if small else targets
@@ -158,7 +158,7 @@ def _partitions_for_matches(feats: DataFrame, model: DataFrame) -> int:
     on_model = model.groupBy("modality", "feature").agg(F.count(F.lit(1)).alias("_nm"))
     rows = on_queries.join(on_model, ["modality", "feature"]).agg(F.sum(F.col("_nq") * F.col("_nm"))).first()[0]
     base = int(feats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, min(MAX_PRODUCT_PARTITIONS, -(-int(rows or 0) // MATCH_ROWS_PER_TASK)))
+    return max(base, -(-int(rows or 0) // MATCH_ROWS_PER_TASK))
 
 
 def _with_ids(df: DataFrame, key: str, id_col: str) -> DataFrame:

@@ -4,9 +4,9 @@ One key may hold a third of all rows: the sentinel, a topic word, a hugely
 active poster.  A plain sort-merge join sends every row of that key to one
 task.  ``salted_join`` spreads the rows of the hottest keys over several
 salts on the large side and replicates only those keys' rows on the other
-side.  The hot-key table is cut to ``max_hot`` rows, so the broadcast that
-tags the hot keys has a proven size bound whatever the data.  Keys that are
-not salted still join exactly (salt 0), so results never change - only the
+side.  The table of hot keys has at most one row for each ``hot_rows`` rows of
+data.  It is written once, so Spark knows its size and broadcasts it only if
+it is small.  Keys that are not salted still join exactly (salt 0), so results never change - only the
 work per task does.  Adaptive query execution stays on as a second line.
 """
 
@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagcast.session import run_folder
+from tagcast.sources.tables import stored
+
 # A key is hot once it has this many rows on the large side.
 HOT_ROWS = 1_000_000
-# Never salt more than this many keys: the hot-key table is broadcast.
-MAX_HOT_KEYS = 10_000
-# Target rows per salt of a hot key, and the most salts one key may take.
+# Target rows per salt of a hot key.
 ROWS_PER_SALT = 1_000_000
-MAX_SALTS = 512
 
 
 def hot_keys(
@@ -29,18 +29,11 @@ def hot_keys(
     on: list[str],
     count_col: str,
     hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
     rows_per_salt: int = ROWS_PER_SALT,
-    max_salts: int = MAX_SALTS,
 ) -> DataFrame:
-    """The hottest keys (at most ``max_hot``) with the number of salts each gets."""
-    salts = F.least(F.lit(max_salts), F.ceil(F.col(count_col) / F.lit(rows_per_salt))).cast("int")
-    return (
-        key_counts.filter(F.col(count_col) >= hot_rows)
-        .orderBy(F.desc(count_col), *on)
-        .limit(max_hot)
-        .select(*on, F.greatest(F.lit(2), salts).alias("_salts"))
-    )
+    """The keys with at least ``hot_rows`` rows and the number of salts each gets."""
+    salts = F.ceil(F.col(count_col) / F.lit(rows_per_salt)).cast("int")
+    return key_counts.filter(F.col(count_col) >= hot_rows).select(*on, F.greatest(F.lit(2), salts).alias("_salts"))
 
 
 def salted_join(
@@ -60,7 +53,7 @@ def salted_join(
     ``spread`` names columns of ``big`` that vary within a key; their hash
     picks the salt.  ``how`` may be ``inner`` or ``left``.
     """
-    hot = F.broadcast(hot_keys(key_counts, on, count_col, **hot_options))
+    hot = stored(hot_keys(key_counts, on, count_col, **hot_options), run_folder(big.sparkSession, "hot_keys"))
     big_salted = (
         big.join(hot, on, "left")
         .withColumn(

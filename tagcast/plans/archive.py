@@ -11,6 +11,7 @@ from tagcast.operators.model import (
     Model,
     build_vocabulary,
     decode_indicators,
+    has_model,
     index_indicators,
     indicator_rows as _indicator_rows,
     load_model,
@@ -23,7 +24,7 @@ from tagcast.operators.topics import collect_terms, track_terms
 from tagcast.session import run_folder
 from tagcast.sources.pairs import write_pairs
 from tagcast.sources.search import scan_search_pages
-from tagcast.sources.tables import read_table
+from tagcast.sources.tables import read_table, stored
 from tagcast.functions import query_words
 
 
@@ -44,9 +45,10 @@ def parse_archive_posts(spark: SparkSession, folder: str) -> DataFrame:
     return po.parse_archive_posts(_posts_table(spark, folder))
 
 
-def split_archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rows lacking a required field, once per (page_id, slot)."""
-    return po.split_archive_rejects(_posts_table(spark, folder))
+def split_archive_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stored rows lacking a required field, once per (page_id, slot), as written to their own table."""
+    out = out or run_folder(spark, "archive_rejects")
+    return stored(po.split_archive_rejects(_posts_table(spark, folder)), out)
 
 
 def dedupe_archive_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,6 +166,11 @@ def extract_archive_pairs(spark: SparkSession, folder: str, out: str | None = No
 ARCHIVE_SETTINGS = cco.TrainSettings()
 
 
+def _vocabulary(matrix: DataFrame, settings: cco.TrainSettings) -> DataFrame:
+    trained = matrix.filter(F.col("modality").isin(*settings.modalities))
+    return build_vocabulary(ix.drop_sentinel(trained, settings.keep_sentinel_in))
+
+
 def fit(
     interactions: DataFrame,
     settings: cco.TrainSettings,
@@ -178,22 +185,34 @@ def fit(
     spark = interactions.sparkSession
     out = out or run_folder(spark, "model")
     trained = cco.train_cco(interactions, settings, matrix=matrix, **hot_options)
-    vocab_items = ix.drop_sentinel(
-        trained.matrix.filter(F.col("modality").isin(*settings.modalities)), settings.keep_sentinel_in
-    )
-    model = Model(trained.indicators, build_vocabulary(vocab_items), settings, trained.n_rows)
+    model = Model(trained.indicators, _vocabulary(trained.matrix, settings), settings, trained.n_rows)
     save_model(model, out)
     return load_model(spark, out)
 
 
-def archive_model(spark: SparkSession, folder: str, settings: cco.TrainSettings = ARCHIVE_SETTINGS) -> Model:
-    """The model trained on a folder's saved search results."""
-    return fit(archive_interactions(spark, folder), settings)
+def archive_model(
+    spark: SparkSession, folder: str, settings: cco.TrainSettings = ARCHIVE_SETTINGS, path: str | None = None
+) -> Model:
+    """The model of a folder's saved search results.
+
+    A model already saved at ``path`` is loaded as it is; otherwise one is
+    trained and saved there.
+    """
+    if path and has_model(spark, path):
+        return load_model(spark, path)
+    return fit(archive_interactions(spark, folder), settings, out=path)
+
+
+def archive_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive model's vocabulary; it needs the interactions only, no training."""
+    return _vocabulary(cco.binary_matrix(archive_interactions(spark, folder)), ARCHIVE_SETTINGS)
 
 
-def train_from_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Indicators of the archive model, as saved and read back."""
-    return archive_model(spark, folder).indicators
+def train_from_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Indicators of the archive model, as saved and read back; invalid posts go to ``out``/rejects."""
+    out = out or run_folder(spark, "train_from_archive")
+    split_archive_rejects(spark, folder, f"{out}/rejects")
+    return fit(archive_interactions(spark, folder), ARCHIVE_SETTINGS, out=f"{out}/model").indicators
 
 
 def train_with_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,20 +237,21 @@ def train_per_poster(spark: SparkSession, folder: str) -> DataFrame:
 def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     """Save the archive model twice to one place and load it back."""
     out = run_folder(spark, "model_save_load")
-    interactions = archive_interactions(spark, folder)
-    fit(interactions, ARCHIVE_SETTINGS, out=out)
-    return fit(interactions, ARCHIVE_SETTINGS, out=out).indicators
+    model = archive_model(spark, folder)
+    save_model(model, out)
+    save_model(model, out)
+    return load_model(spark, out).indicators
 
 
 def model_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """The metadata row of the archive model."""
-    model = archive_model(spark, folder)
-    return metadata_frame(spark, model.settings, model.n_rows)
+    n_rows = cco.universe_size(archive_interactions(spark, folder)).first()["n_rows"]
+    return metadata_frame(spark, ARCHIVE_SETTINGS, n_rows)
 
 
 def build_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Dense sorted indices of the archive's trained items."""
-    return archive_model(spark, folder).vocabulary
+    return archive_vocabulary(spark, folder)
 
 
 def indexed_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,7 +396,7 @@ def recommend_for_texts(texts: DataFrame, model: Model, k: int = RESULTS_PER_TEX
     return recommend(features, words, used, k)
 
 
-def recommend_query_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten hashtags per free-text query from the archive model."""
+def recommend_query_texts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Ten hashtags per free-text query from the archive model, saved at ``model_path`` or trained."""
     texts = read_table(spark, folder, "text_queries").select("query_id", "query_text")
-    return recommend_for_texts(texts, archive_model(spark, folder))
+    return recommend_for_texts(texts, archive_model(spark, folder, path=model_path))

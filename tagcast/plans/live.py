@@ -9,9 +9,11 @@ from tagcast.functions import live_tokens
 from tagcast.operators import interactions as ix
 from tagcast.operators import recommend as rc
 from tagcast.operators.model import Model
-from tagcast.plans.archive import archive_model
+from tagcast.plans.archive import archive_model, archive_vocabulary
+from tagcast.session import run_folder
 from tagcast.sources import live as lv
-from tagcast.sources.tables import read_table
+from tagcast.sources.reports import write_reports
+from tagcast.sources.tables import read_table, stored
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,9 +25,9 @@ def parse_live_posts(spark: SparkSession, folder: str) -> DataFrame:
     return lv.parse_live_posts(_raw(spark, folder))
 
 
-def split_live_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Live messages that cannot be scored, with the reason."""
-    return lv.split_live_rejects(_raw(spark, folder))
+def split_live_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Live messages that cannot be scored, with the reason, as written to their own table."""
+    return stored(lv.split_live_rejects(_raw(spark, folder)), out or run_folder(spark, "live_rejects"))
 
 
 def live_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,14 +52,14 @@ def extract_live_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, folder: str) -> DataFrame:
     """Live features found in the archive model's vocabulary, with their index."""
-    return rc.encode_features(live_features(spark, folder), archive_model(spark, folder).vocabulary)
+    return rc.encode_features(live_features(spark, folder), archive_vocabulary(spark, folder))
 
 
 def known_words(spark: SparkSession, folder: str) -> DataFrame:
     """Per live post, its words that the archive model knows."""
     posts = live_posts(spark, folder)
     features = ix.live_features(posts, "live")
-    return rc.known_words(posts, features, archive_model(spark, folder).vocabulary)
+    return rc.known_words(posts, features, archive_vocabulary(spark, folder))
 
 
 def score_modality(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,16 +79,18 @@ def exclude_used(spark: SparkSession, folder: str) -> DataFrame:
     return rc.exclude_used(scores, rc.used_hashtags(features))
 
 
-def recommend_posts(posts: DataFrame, model: Model, profile: str = "live", exclude: bool = True) -> DataFrame:
-    """Four hashtags per live post (one row per query_id expected)."""
+def recommend_posts(
+    posts: DataFrame, model: Model, profile: str = "live", exclude: bool = True, k: int = rc.RESULTS_PER_POST
+) -> DataFrame:
+    """``k`` hashtags per live post (one row per query_id expected)."""
     features = ix.live_features(posts, profile)
     used = rc.used_hashtags(features, model.settings.primary) if exclude else None
-    return rc.recommend(features, model.indicators, used, rc.RESULTS_PER_POST)
+    return rc.recommend(features, model.indicators, used, k)
 
 
-def recommend_live_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch-score the whole live feed against the archive model."""
-    return recommend_posts(live_posts(spark, folder), archive_model(spark, folder))
+def recommend_live_posts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Batch-score the whole live feed against the archive model, saved at ``model_path`` or trained."""
+    return recommend_posts(live_posts(spark, folder), archive_model(spark, folder, path=model_path))
 
 
 def recommend_keep_used(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,8 +157,11 @@ def report_text(fields: DataFrame) -> DataFrame:
     return fields.select("query_id", block.alias("report"))
 
 
-def render_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Report fields of every usable live post against the archive model."""
+def render_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Report fields of every usable live post; the reports' text goes to ``out``/text."""
+    out = out or run_folder(spark, "reports")
     posts = live_posts(spark, folder)
     model = archive_model(spark, folder)
-    return report_fields(posts, model, recommend_posts(posts, model))
+    fields = stored(report_fields(posts, model, recommend_posts(posts, model)), f"{out}/fields")
+    write_reports(report_text(fields), f"{out}/text")
+    return fields

@@ -34,6 +34,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Ask the path's own file system (local, HDFS, object store) whether it exists."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside an input folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

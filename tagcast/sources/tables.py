@@ -17,6 +17,12 @@ _TABLE_SCHEMAS = {
 }
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, replacing an earlier run's table, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet``; known tables use their declared schema."""
     reader = spark.read

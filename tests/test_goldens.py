@@ -195,6 +195,6 @@ def test_salted_paths_give_the_same_model_and_scores(spark, six_model):
     features = _live(spark, [("201", "Hot slice, zzz", ["Pizza"], ["7"]), ("202", "cold pint", [], ["8"])])
     fast = rc.recommend(features, six_model.indicators, rc.used_hashtags(features))
     salted = rc.recommend(
-        features, six_model.indicators, rc.used_hashtags(features), broadcast_rows=0, hot_rows=1, rows_per_salt=1
+        features, six_model.indicators, rc.used_hashtags(features), broadcast_bytes=0, hot_rows=1, rows_per_salt=1
     )
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, salted.collect()))

@@ -6,7 +6,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from tagcast.plans import archive
+from tagcast.operators import posts as po
+from tagcast.plans import archive, live, streams
 from tagcast.plans.incremental import extract_incrementally, read_extracted_pairs
 from tagcast.sources.live import classify_messages
 from tagcast.sources.tables import read_table
@@ -27,3 +28,39 @@ def test_only_one_whole_json_value_is_a_message(spark):
     payloads = {good: None, f" {good}\n": None, good + " more": "malformed_json", good + '{"x":1}': "malformed_json", good + "]": "malformed_json", good + "," + good: "malformed_json", "": "malformed_json", "[1, 2]": "missing_field"}
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "stream_seq long, payload string")
     assert {r.payload: r.reason for r in classify_messages(rows).collect()} == payloads
+
+
+def test_the_first_copy_decides_the_topic(spark, tmp_path):
+    """A post that first came off topic stays out, though a later copy is on topic; in one batch and across two."""
+
+    def message(query_id: str, text: str) -> str:  # made-up messages
+        return json.dumps({"id_str": query_id, "text": text, "entities": {"hashtags": [], "user_mentions": []}})
+
+    spark.createDataFrame([("spark", True)], "term string, active boolean").write.parquet(f"{tmp_path}/tracked_terms.parquet")
+    batches = [[(1, message("a", "rain")), (2, message("b", "spark one"))], [(3, message("a", "spark two")), (4, message("b", "rain"))]]
+    for rows in batches:
+        feed = spark.createDataFrame(rows, "stream_seq long, payload string").selectExpr("stream_seq", "timestamp'2020-01-01' received_at", "payload")
+        feed.coalesce(1).write.mode("append").parquet(f"{tmp_path}/live_posts.parquet")
+    for files in (None, 1):
+        found = streams.track_terms_stream(spark, str(tmp_path), max_files_per_trigger=files).collect()
+        assert [(r.query_id, r.matched_terms) for r in found] == [("b", ["spark"])]
+        features = streams.enrich_stream(spark, str(tmp_path), max_files_per_trigger=files).filter("modality = 'word'").collect()
+        assert {(r.query_id, r.feature) for r in features} == {("b", "spark"), ("b", "one")}
+
+
+def test_limit_keeps_the_lowest_ids(spark):
+    ids = ["9", "10", "2", "1", "33"]
+    posts = spark.createDataFrame([(i, "x", None, [], []) for i in ids], "post_id string, body string, location string, hashtags array<string>, mentions array<string>")
+    for n in (0, 1, 3, 5, 9):
+        assert sorted(r.post_id for r in po.limit_posts(posts, n).collect()) == sorted(ids)[:n]
+
+
+def test_a_saved_model_is_loaded_and_reports_are_written(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    first = archive.archive_model(spark, folder, path=f"{tmp_path}/model")
+    again = archive.archive_model(spark, f"{tmp_path}/no such tables", path=f"{tmp_path}/model")
+    assert_same_rows(rows_of(again.indicators), rows_of(first.indicators))
+    assert_same_rows(rows_of(archive.build_vocabulary_job(spark, folder)), rows_of(first.vocabulary))
+    fields = live.render_reports(spark, folder, out=f"{tmp_path}/reports")
+    text = spark.read.text(f"{tmp_path}/reports/text")
+    assert text.filter("value like 'post = %'").count() == fields.count()

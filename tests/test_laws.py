@@ -104,7 +104,7 @@ def test_incremental_extraction_resumes_without_repeats(spark, small):
 def test_plans_have_no_python_udf_or_cartesian_product(spark, small, pairs):
     trained = cco.train_cco(pairs)
     features = ix.features_from_interactions(trained.matrix)
-    shuffled = rc.recommend(features, trained.indicators, rc.used_hashtags(features), broadcast_rows=0)
+    shuffled = rc.recommend(features, trained.indicators, rc.used_hashtags(features), broadcast_bytes=0)
     broadcast = rc.recommend(features, trained.indicators, rc.used_hashtags(features))
     for df in (trained.indicators, shuffled, broadcast, live.live_features(spark, small)):
         plan = _plan(df)
@@ -119,5 +119,5 @@ def test_shuffle_and_broadcast_scoring_agree(spark, small):
     features = ix.features_from_interactions(ix.interaction_matrix(archive.archive_interactions(spark, small)))
     used = rc.used_hashtags(features)
     fast = rc.recommend(features, model.indicators, used)
-    salted = rc.recommend(features, model.indicators, used, broadcast_rows=0, hot_rows=20, rows_per_salt=10)
+    salted = rc.recommend(features, model.indicators, used, broadcast_bytes=0, hot_rows=20, rows_per_salt=10)
     assert_same_rows(rows_of(salted), rows_of(fast), "salted scoring")
