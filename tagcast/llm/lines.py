@@ -29,6 +29,10 @@ MIN_WORDS = 5
 _CELLS, _SLICE = 1 << 18, 1 << 12
 _MARKS = 1 << 23
 
+#: The sketch is one parity word; sets beyond so many words need the three further ones it is the sum of.
+_LONG = 100
+_SKETCH = ("sketch", "part1", "part2", "part3")
+
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -122,6 +126,11 @@ def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float, min_words:
             length = found.sizes - np.ceil(similarity * found.sizes - 1e-9).astype(np.int64) + 1
             rare = order[rank < length[owner]]
             bits = np.uint64(1) << (found.words >> np.uint64(20) & np.uint64(63))
+            part = found.words >> np.uint64(26) & np.uint64(3)
+            parts = {
+                f"part{i}": np.where(found.sizes > _LONG, np.bitwise_xor.reduceat(np.where(part == i, bits, 0), found.begins).view(np.int64), 0)
+                for i in (1, 2, 3)
+            }
             yield pd.DataFrame(
                 {
                     "key_id": batch["key_id"].array[found.text],
@@ -131,12 +140,15 @@ def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float, min_words:
                     "raw": found.raw,
                     "size": found.sizes,
                     "sketch": np.bitwise_xor.reduceat(bits, found.begins).view(np.int64),
+                    **parts,
                     "prefix": np.split((found.words[rare] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.cumsum(length)[:-1]),
                 }
             )
 
     return texts.mapInPandas(
-        looked_up, "key_id long, key_text long, piece int, name long, raw long, size int, sketch long, prefix array<int>"
+        looked_up,
+        "key_id long, key_text long, piece int, name long, raw long, size int, "
+        "sketch long, part1 long, part2 long, part3 long, prefix array<int>",
     )
 
 
@@ -173,10 +185,13 @@ def _may_match(a: str, b: str, similarity: float) -> Column:
     least = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
     rest = F.least(F.col(f"{a}.size") - F.col(f"{a}.rank"), F.col(f"{b}.size") - F.col(f"{b}.rank"))
     shared_before = F.least(f"{a}.rank", f"{b}.rank")
-    apart = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    whole, *parts = [F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in _SKETCH]
+    first = whole.bitwiseXOR(parts[0]).bitwiseXOR(parts[1]).bitwiseXOR(parts[2])
+    apart_in_parts = sum((F.bit_count(x) for x in parts), F.bit_count(first))
     return (
         (F.least(f"{a}.size", f"{b}.size") >= similarity * F.greatest(f"{a}.size", f"{b}.size") - 1e-9)
-        & (apart <= both - 2 * least)
+        & (F.bit_count(whole) <= both - 2 * least)
+        & ((F.least(f"{a}.size", f"{b}.size") <= _LONG) | (apart_in_parts <= both - 2 * least))
         & (rest + shared_before >= least)
     )
 
@@ -199,32 +214,30 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     place = F.struct("key_id", "key_text", "piece")
     lines.groupBy("name").agg(
         F.min(place).alias("first"),
-        F.max(place).alias("last"),
-        *[F.any_value(c).alias(c) for c in ("raw", "size", "sketch", "prefix")],
+        (F.count("*") > 1).alias("repeated"),
+        *[F.any_value(c).alias(c) for c in ("raw", "size", *_SKETCH, "prefix")],
     ).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    looked_up = sets.select("name", "size", "sketch", F.posexplode("prefix").alias("rank", "word"))
-    suspects = (
+    looked_up = sets.select("name", "size", *_SKETCH, F.posexplode("prefix").alias("rank", "word"))
+    (
         looked_up.alias("a")
         .join(
             looked_up.alias("b"),
             (F.col("a.word") == F.col("b.word")) & (F.col("a.name") != F.col("b.name")) & _may_match("a", "b", similarity),
             "left_semi",
         )
-        .select("name", "size", "sketch", "rank", "word")
-        .checkpoint()
+        .select("name", "size", *_SKETCH, "rank", "word")
+        .write.parquet(f"{path}/suspects")
     )
+    suspects = spark.read.parquet(f"{path}/suspects")
     marked = _marked(sets.join(suspects, "name", "left_semi"))
     whole = _whole_sets(texts, share(marked), min_words).groupBy("name").agg(F.any_value("words").alias("words"))
-    compared = (
-        sets.select("name", "first")
-        .join(whole, "name")
-        .join(suspects, "name")
-        .select("name", "first", "size", "sketch", "words", "rank", "word")
-    )
+    sets.select("name", "first").join(whole, "name").write.parquet(f"{path}/whole")
+    compared = spark.read.parquet(f"{path}/whole").join(suspects, "name")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     same = shared >= similarity * (F.col("a.size") + F.col("b.size") - shared) - 1e-9
-    earlier = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first"))
+    # Both sides read the same columns in the same order, so Spark shuffles the word sets once.
+    earlier = (F.col("a.word") == F.col("b.word")) & (F.col("a.name") != F.col("b.name")) & (F.col("b.first") < F.col("a.first"))
     later = (
         compared.alias("a")
         .join(compared.alias("b"), earlier & _may_match("a", "b", similarity) & same, "left_semi")
@@ -233,9 +246,9 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
         .withColumn("matched", F.lit(True))
     )
     judged = (
-        sets.select("name", "first", "last")
+        sets.select("name", "first", "repeated")
         .join(later, "name", "left")
-        .filter("matched or first != last")
+        .filter("matched or repeated")
         .select("name", F.when(F.col("matched").isNull(), F.col("first")).alias("kept"))
     )
     dropped = (
