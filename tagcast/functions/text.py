@@ -60,10 +60,11 @@ def live_tokens(col: Column) -> Column:
     """Split on runs of ASCII white space and keep ASCII letters and digits.
 
     Empty pieces are dropped at the end only, as a Java ``String.split``
-    would; a leading separator yields a leading empty token.
+    would; a leading separator yields a leading empty token.  An empty text is
+    one empty token, a text of white space alone has none.
     """
     stripped = F.regexp_replace(col, f"{LIVE_WS}$", "")
-    pieces = F.when(stripped == "", F.array().cast("array<string>")).otherwise(
+    pieces = F.when((stripped == "") & (col != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, LIVE_WS, -1)
     )
     return F.transform(pieces, lambda t: F.lower(F.regexp_replace(t, _LIVE_DROP, "")))

@@ -36,7 +36,7 @@ def flatten_archive_posts(search_posts: DataFrame) -> DataFrame:
     """Project every stored row to flat columns with a ``valid`` flag.
 
     Columns: page_id, slot, fetched_at, valid, post_id, body, location,
-    hashtags, mentions, poster_id.
+    hashtags, mentions, poster_id, posted_at.
     """
     msg = F.col("message")
     return search_posts.select(
@@ -50,6 +50,7 @@ def flatten_archive_posts(search_posts: DataFrame) -> DataFrame:
         F.transform(msg["entities"]["hashtags"], lambda h: h["text"]).alias("hashtags"),
         F.transform(msg["entities"]["user_mentions"], lambda m: m["id"]).alias("mentions"),
         id_suffix(msg["actor"]["id"]).alias("poster_id"),
+        msg["postedTime"].alias("posted_at"),
     )
 
 
@@ -81,7 +82,7 @@ def first_copies(flat: DataFrame) -> DataFrame:
     """
     order_key = F.struct("fetched_at", "page_id", "slot")
     payload = F.struct(
-        "fetched_at", "page_id", "slot", "body", "location", "hashtags", "mentions", "poster_id"
+        "fetched_at", "page_id", "slot", "body", "location", "hashtags", "mentions", "poster_id", "posted_at"
     )
     return (
         flat.filter("valid")
@@ -101,7 +102,7 @@ def dedupe_archive_posts(search_posts: DataFrame) -> DataFrame:
 def archive_posts(search_posts: DataFrame) -> DataFrame:
     """Deduplicated valid posts with their content, one row per post id."""
     return first_copies(flatten_archive_posts(search_posts)).select(
-        "post_id", "body", "location", "hashtags", "mentions", "poster_id", "fetched_at", "page_id", "slot"
+        "post_id", "body", "location", "hashtags", "mentions", "poster_id", "posted_at", "fetched_at", "page_id", "slot"
     )
 
 

@@ -31,7 +31,7 @@ def model_fits_broadcast(indicators: DataFrame, limit: int = BROADCAST_MODEL_BYT
     return (indicators.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
-def _matches(features: DataFrame, indicators: DataFrame, **hot_options) -> DataFrame:
+def matches(features: DataFrame, indicators: DataFrame, **hot_options) -> DataFrame:
     """(query_id, modality, target, llr_micro) for every matched indicator.
 
     A common feature (a frequent word) is held by many queries and predicts
@@ -54,7 +54,7 @@ def _matches(features: DataFrame, indicators: DataFrame, **hot_options) -> DataF
 def score_modality(features: DataFrame, indicators: DataFrame, **hot_options) -> DataFrame:
     """Partial score per (query_id, modality, target)."""
     return (
-        _matches(features, indicators, **hot_options)
+        matches(features, indicators, **hot_options)
         .groupBy("query_id", "modality", "target")
         .agg(F.sum("llr_micro").alias("score_micro"))
     )

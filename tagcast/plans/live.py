@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagcast.functions import live_tokens
 from tagcast.operators import interactions as ix
 from tagcast.operators import recommend as rc
-from tagcast.operators.model import Model
+from tagcast.operators.model import Model, load_model
 from tagcast.plans.archive import archive_model, archive_vocabulary
 from tagcast.session import run_folder
 from tagcast.sources import live as lv
@@ -165,3 +165,17 @@ def render_reports(spark: SparkSession, folder: str, out: str | None = None) ->
     fields = stored(report_fields(posts, model, recommend_posts(posts, model)), f"{out}/fields")
     write_reports(report_text(fields), f"{out}/text")
     return fields
+
+
+def serve_saved_model(spark: SparkSession, folder: str, model_path: str, out: str | None = None) -> DataFrame:
+    """One text report per usable live post, from the model saved at ``model_path`` alone.
+
+    Under ``out``: ``rejects`` holds unusable messages with their reason,
+    ``text`` the reports; both replace an earlier run's.
+    """
+    out = out or run_folder(spark, "served_reports")
+    split_live_rejects(spark, folder, f"{out}/rejects")
+    posts, model = live_posts(spark, folder), load_model(spark, model_path)
+    reports = stored(report_text(report_fields(posts, model, recommend_posts(posts, model))), f"{out}/reports")
+    write_reports(reports, f"{out}/text")
+    return reports

@@ -48,6 +48,11 @@ def train_from_pair_files(spark: SparkSession, folder: str) -> DataFrame:
     return fit(read_pair_files(spark, folder), ARCHIVE_SETTINGS).indicators
 
 
+def train_from_text(spark: SparkSession, pairs: str, model_path: str) -> DataFrame:
+    """Train on headerless text files (one ``modality=`` folder each) and save the model at ``model_path``."""
+    return fit(read_pairs(spark, pairs), ARCHIVE_SETTINGS, out=model_path).indicators
+
+
 def recommend_pair_file_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Four hashtags per pair-file row from the model of those files."""
     return recommend_from_own_model(read_pair_files(spark, folder), ARCHIVE_SETTINGS)

@@ -340,8 +340,8 @@ PARSE_LIVE_POSTS_SQL = _with(LIVE_CLASSIFIED) + (
 )
 _LIVE_FEATURES = f"""
 live_words as (
-  select query_id, case when s = '' then []::varchar[] else regexp_split_to_array(s, '{_AWS}') end as toks
-  from (select query_id, regexp_replace(body, '{_AWS}$', '') as s from lposts)),
+  select query_id, case when s = '' and body <> '' then []::varchar[] else regexp_split_to_array(s, '{_AWS}') end as toks
+  from (select query_id, body, regexp_replace(body, '{_AWS}$', '') as s from lposts)),
 lfeatures as (
   select distinct query_id, 'word' as modality, lower(regexp_replace(t, '[^A-Za-z0-9]', '', 'g')) as feature
   from (select query_id, unnest(toks) as t from live_words)

@@ -8,13 +8,31 @@ an object ``entities`` holding arrays ``hashtags`` and ``user_mentions``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MALFORMED_JSON = "malformed_json"
 MISSING_FIELD = "missing_field"
 
 
+def json_value(payload: Column) -> Column:
+    """The payload as a variant; null unless it is exactly one complete JSON value."""
+    mark = F.sha2(payload, 256)
+    framed = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>"
+    )
+    whole = (F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "string") == mark)
+    return F.when(whole, F.get(framed, F.lit(0)))
+
+
+def withdrawn_posts(raw: DataFrame) -> DataFrame:
+    """Distinct ids (``row_id``) of the posts that delete notices name."""
+    status = "$.delete.status.id_str"
+    v = json_value(F.col("payload"))
+    named = F.schema_of_variant(F.try_variant_get(v, status, "variant")) == "STRING"
+    return raw.select(F.when(named, F.try_variant_get(v, status, "string")).alias("row_id")).filter("row_id is not null").distinct()
+
+
 def classify_messages(raw: DataFrame) -> DataFrame:
     """Add ``reason`` (null for usable posts) and the parsed post fields.
 
@@ -22,12 +40,7 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     reason.  ``query_id`` is ``id_str`` when it is a JSON string, otherwise
     the SHA-256 of the payload.
     """
-    mark = F.sha2(F.col("payload"), 256)
-    framed = F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>"
-    )
-    whole = (F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "string") == mark)
-    v = F.when(whole, F.get(framed, F.lit(0)))
+    v = json_value(F.col("payload"))
     text_type = F.schema_of_variant(F.try_variant_get(v, "$.text", "variant"))
     entities = F.try_variant_get(v, "$.entities", "map<string,variant>")
     tags = F.try_variant_get(v, "$.entities.hashtags", "array<variant>")
