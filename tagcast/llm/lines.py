@@ -23,8 +23,6 @@ from tagcast.llm.rewriting import document_key, without_pieces
 from tagcast.session import run_folder, table_path
 
 SIMILARITY = 0.8
-#: Shorter lines (headings, list marks) are left alone.
-MIN_WORDS = 5
 #: Words are counted in so many cells, and suspected lines marked in so many bits: fixed sizes, so both can go to every task.
 _CELLS, _SLICE = 1 << 18, 1 << 12
 _MARKS = 1 << 23
@@ -54,7 +52,7 @@ def _cell(words: np.ndarray) -> np.ndarray:
 class LineSets:
     """The distinct word hashes of every line of some texts, line by line in order."""
 
-    def __init__(self, texts: list[bytes], min_words: int) -> None:
+    def __init__(self, texts: list[bytes]) -> None:
         data = _joined(texts)
         breaks = np.flatnonzero(data == 10)
         starts, hashes = _word_hashes(data)
@@ -63,8 +61,7 @@ class LineSets:
         hashes, line = hashes[order], line[order]
         new = np.ones(len(line), bool)
         new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
-        enough = np.bincount(line, minlength=len(breaks))[line] >= min_words
-        self.words, line = hashes[new & enough], line[new & enough]
+        self.words, line = hashes[new], line[new]
         self.lines, self.begins, self.sizes = np.unique(line, return_index=True, return_counts=True)
         text_starts = np.cumsum([0, *[len(t) + 1 for t in texts]])[:-1]
         first = np.searchsorted(breaks, text_starts)
@@ -111,12 +108,12 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
     return total.reshape(-1)
 
 
-def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float, min_words: int) -> DataFrame:
+def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float) -> DataFrame:
     """One row for each line: its set's name, size, sketch and rarest words."""
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch, some in _parts(batches):
-            found = LineSets(some, min_words)
+            found = LineSets(some)
             if not len(found.lines):
                 continue
             owner = np.repeat(np.arange(len(found.lines)), found.sizes)
@@ -162,7 +159,7 @@ def _marked(lines: DataFrame) -> np.ndarray:
     return marks
 
 
-def _whole_sets(texts: DataFrame, marks: Broadcast, min_words: int) -> DataFrame:
+def _whole_sets(texts: DataFrame, marks: Broadcast) -> DataFrame:
     """The whole word sets of the marked lines, each word as 32 bits of its hash."""
 
     def fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +168,7 @@ def _whole_sets(texts: DataFrame, marks: Broadcast, min_words: int) -> DataFrame
             breaks = np.flatnonzero(data == 10)
             bit = run_hashes(data, breaks[:-1] + 1, breaks[1:]).view(np.int64) % _MARKS
             hit = np.flatnonzero(marks.value[bit >> 6] >> (bit & 63) & 1)
-            found = LineSets([data[breaks[i] + 1 : breaks[i + 1]].tobytes() for i in hit], min_words)
+            found = LineSets([data[breaks[i] + 1 : breaks[i + 1]].tobytes() for i in hit])
             words = (found.words >> np.uint64(32)).astype(np.uint32).view(np.int32)
             if len(found.lines):
                 yield pd.DataFrame({"name": found.names, "words": np.split(words, found.begins[1:])})
@@ -196,12 +193,12 @@ def _may_match(a: str, b: str, similarity: float) -> Column:
     )
 
 
-def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Remove every line whose word set has a Jaccard similarity of ``similarity`` or more with an earlier line's.
 
     ``docs`` needs ``doc_id`` and ``text``; all its columns and rows stay.  A
     line is earlier if its document's ``doc_id`` is less (null comes first), or
-    if it stands before in the same text.  Lines under ``min_words`` words stay.
+    if it stands before in the same text.  Blank lines stay.
     Null and empty texts stay as they are; rows equal in id and text are one
     document and end alike.
     """
@@ -209,7 +206,7 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     share = spark.sparkContext.broadcast
     texts = docs.select(*document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     path = run_folder(spark, "lines")
-    _prefixes(texts, share(_word_counts(texts)), similarity, min_words).write.parquet(f"{path}/lines")
+    _prefixes(texts, share(_word_counts(texts)), similarity).write.parquet(f"{path}/lines")
     lines = spark.read.parquet(f"{path}/lines")
     place = F.struct("key_id", "key_text", "piece")
     lines.groupBy("name").agg(
@@ -218,7 +215,9 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
         *[F.any_value(c).alias(c) for c in ("raw", "size", *_SKETCH, "prefix")],
     ).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    looked_up = sets.select("name", "size", *_SKETCH, F.posexplode("prefix").alias("rank", "word"))
+    # A smaller set resembles only its equals, which share its name: one word more or less is too much.
+    resembling = sets.filter(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
+    looked_up = resembling.select("name", "size", *_SKETCH, F.posexplode("prefix").alias("rank", "word"))
     (
         looked_up.alias("a")
         .join(
@@ -231,7 +230,7 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, min_w
     )
     suspects = spark.read.parquet(f"{path}/suspects")
     marked = _marked(sets.join(suspects, "name", "left_semi"))
-    whole = _whole_sets(texts, share(marked), min_words).groupBy("name").agg(F.any_value("words").alias("words"))
+    whole = _whole_sets(texts, share(marked)).groupBy("name").agg(F.any_value("words").alias("words"))
     sets.select("name", "first").join(whole, "name").write.parquet(f"{path}/whole")
     compared = spark.read.parquet(f"{path}/whole").join(suspects, "name")
     shared = F.size(F.array_intersect("a.words", "b.words"))

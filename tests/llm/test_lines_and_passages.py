@@ -35,7 +35,7 @@ def plain_lines(rows: list[tuple], similarity: float) -> dict[int, str | None]:
         for line in (text or "").split("\n"):
             words = line.split()
             own = set(words)
-            if len(words) >= 5:
+            if own:
                 if not any(len(own & s) >= similarity * len(own | s) - 1e-9 for s in seen):
                     kept.append(line)
                 seen.append(own)
@@ -54,6 +54,8 @@ def test_similar_lines_match_all_pairs(spark):
     expected = plain_lines(rows, 0.8)
     assert {r.doc_id: r.text for r in got} == expected
     assert expected != {r[0]: r[1] for r in rows}
+    short = [(1, "Contents\na b c d\n\nx y z", 0, "", 0, ""), (2, "\nContents\nb a c d e\nx y\nc b a d", 0, "", 0, "")]
+    assert {r.doc_id: r.text for r in lines.without_similar_lines(spark.createDataFrame(short, SCHEMA)).collect()} == {1: short[0][1], 2: "\nx y"}
     assert lines.without_similar_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
