@@ -24,7 +24,7 @@ REPEAT_WINDOW = 5
 #: Share of a group's texts on which its estimates rest.
 SUPPORT = 0.75
 STEPS = 4
-#: Texts that a source needs for estimates of its own; smaller ones of a language are taken together.
+#: Texts that a source needs for estimates of its own; smaller ones of a language are taken together, or judged by a wider group.
 MIN_GROUP = 100
 #: Squared distance from which a text is an outlier.  Rates of real text have longer tails than a normal law.
 CUTOFF = 60.0
@@ -92,8 +92,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     words, or over a fifth of them in repeated runs), ``distance`` (squared,
     null where none could be taken) and ``kept``.  A null text counts as
     empty.  A null language or source is a group like any other.  Groups too
-    small for estimates are judged by the plain limits alone.  Repeated rows
-    stay; an empty table gives an empty one.
+    small for estimates are judged by those of their whole language, or else of
+    all documents; a table too small for any, by the plain limits alone.
+    Repeated rows stay; an empty table gives an empty one.
     """
     checkpoint_root(docs.sparkSession)
     words = F.col("n_words")
@@ -109,15 +110,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
         .checkpoint()
     )
-    sources = counted.filter("not base_failed").groupBy("lang", "source").count().filter(F.col("count") >= MIN_GROUP)
-    own = sources.select(F.struct("lang", "source").alias("own"))
-    grouped = (
-        counted.join(own, F.struct("lang", "source") == F.col("own"), "left")
-        .withColumn("group", F.to_json(F.array("lang", F.col("own.source")), {"ignoreNullFields": "false"}))
-        .withColumn("group", F.when(F.col("own").isNull(), F.concat(F.lit("rest of "), "group")).otherwise(F.col("group")))
-        .drop("own")
-    )
-    estimates = concentrated(grouped.filter("not base_failed").select("group", "salt", *_RATES))
+    grouped = counted.join(_groups(counted), F.struct("lang", "source") == F.col("own")).drop("own")
+    members = grouped.filter("not base_failed").select(F.explode("member_of").alias("group"), "salt", *_RATES)
+    estimates = concentrated(members)
     judged = grouped.join(estimates, "group", "left").withColumn("distance", _distance())
     return judged.select(
         "doc_id",
@@ -128,6 +123,27 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
 
 
+def _groups(counted: DataFrame) -> DataFrame:
+    """For each language and source (``own``): the ``group`` that judges its texts, and all whose estimates they enter (``member_of``)."""
+    sources = counted.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    small = F.col("n") < MIN_GROUP
+    languages = sources.groupBy(F.struct("lang").alias("language")).agg(
+        F.sum("n").alias("n_language"), F.sum(F.when(small, F.col("n"))).alias("n_rest")
+    )
+    rest_small, language_small = F.col("n_rest") < MIN_GROUP, F.col("n_language") < MIN_GROUP
+    anywhere = languages.agg(F.coalesce(F.bool_or(rest_small & language_small), F.lit(False)).alias("some_rare"))
+    named = lambda kind, *columns: F.concat(F.lit(kind), F.to_json(F.array(*columns), {"ignoreNullFields": "false"}))
+    language = named("all of ", "lang")
+    group = F.when(~small, named("", "lang", "source")).when(~rest_small, named("rest of ", "lang")).when(~language_small, language).otherwise("all")
+    wider = F.array(group, F.when(rest_small & ~language_small, language), F.when(F.col("some_rare"), F.lit("all")))
+    return (
+        sources.join(languages, F.struct("lang") == F.col("language"))
+        .crossJoin(F.broadcast(anywhere))
+        .select(F.struct("lang", "source").alias("own"), group.alias("group"), F.array_distinct(F.array_compact(wider)).alias("member_of"))
+        .checkpoint()
+    )
+
+
 def concentrated(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates for each ``group`` of ``rows`` (x0, x1, ...).
 

@@ -47,6 +47,16 @@ def test_outliers_are_told_from_their_group(spark):
     assert sum(kept[i] for i in range(400)) > 380
 
 
+def test_rare_groups_are_judged_by_wider_ones(spark):
+    strange = lambda i: " ".join(w + "#$%" for w in prose(i, 80).split())
+    plain = [(i, prose(i, 80), "en", "web") for i in range(300)] + [(i, prose(i, 80), "de", f"s{i % 3}") for i in range(300, 330)]
+    rare = [(1000, strange(1), "de", "s1"), (1001, strange(2), None, None), (1002, strange(3), "en", "small"), (1003, prose(4, 80), None, "web")]
+    rows = {r.doc_id: r for r in quality.judge_quality(made_docs(spark, plain + rare)).collect()}
+    assert len(rows) == len(plain + rare) and all(r.distance is not None for r in rows.values())
+    assert [rows[i].kept for i in range(1000, 1004)] == [False, False, False, True]
+    assert sum(rows[i].kept for i in range(330)) > 310
+
+
 def test_longest_url_rule_wins(spark):
     cases = {
         None: ("", "", None, "allow"),
