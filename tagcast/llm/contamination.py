@@ -1,9 +1,10 @@
 """Find copies of benchmark items in documents, also edited ones.
 
-Runs of five words from the items are looked up in every document.  Runs that
-are common for their item are no evidence; each rarer one seeds a window of the
-document, which is then aligned with the item word by word (Smith-Waterman).
-The score is the alignment's part of what the whole item would reach.
+Runs of five words from the items are looked up in every document.  Each one
+found seeds a window of the document, however common the run is.  Windows that
+hold enough of the item's words are aligned with it word by word
+(Smith-Waterman).  The score is the alignment's part of what the whole item
+would reach.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcast.llm.pieces import blocks, run_hashes
@@ -22,8 +23,6 @@ from tagcast.session import checkpoint_root, run_folder, table_path
 SEED_WORDS = 5
 #: Part of an item's full score from which a document counts as holding it.
 SCORE = 0.5
-#: A run of words seeds windows unless it is this many times as common as the item's median run.
-COMMON = 10
 #: The items' runs are marked in so many bits, a fixed size that can go to every task.
 _MARKS = 1 << 23
 _CELLS_AT_ONCE = 1 << 22
@@ -102,17 +101,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
     found = suspects.select("key_id", "key_text", F.explode(F.arrays_zip("at", "runs")).alias("hit")).select(
         "key_id", "key_text", F.col("hit.at").alias("at"), F.col("hit.runs").alias("run")
     )
-    counts = found.groupBy("run").agg(F.count("*").alias("n"))
-    by_item = Window.partitionBy("item_id")
-    rare = (
-        seeds.join(counts, "run")
-        .withColumn("median", F.percentile("n", F.lit(0.5)).over(by_item))
-        .filter(F.col("n") <= COMMON * F.col("median"))
-        .select("run", "item_id", "item_at")
-    )
     lengths = items.select("item_id", "n_item")
     windows = (
-        found.join(rare.join(lengths, "item_id"), "run")
+        found.join(seeds.join(lengths, "item_id"), "run")
         .select("key_id", "key_text", "item_id", F.floor((F.col("at") - F.col("item_at")) / F.col("n_item")).alias("window"))
         .distinct()
     )
@@ -130,9 +121,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            item = [np.frombuffer(x, "<u4") for x in batch["item"]]
-            scores = align(item, [np.frombuffer(x, "<u4") for x in batch["words"]])
-            yield batch[["key_id", "key_text", "item_id", "first_word"]].assign(score=scores)
+            pairs = [(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")) for a, b in zip(batch["item"], batch["words"], strict=True)]
+            # An alignment gains at most 1 for each of the item's words that the window has.
+            able = [i for i, (item, window) in enumerate(pairs) if np.isin(item, window).sum() >= score * len(item)]
+            scores = align([pairs[i][0] for i in able], [pairs[i][1] for i in able])
+            yield batch[["key_id", "key_text", "item_id", "first_word"]].iloc[able].assign(score=scores)
 
     best = F.struct("score", -F.col("first_word"))
     return (

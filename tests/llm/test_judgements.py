@@ -99,6 +99,15 @@ def test_benchmark_copies_are_found(spark):
     assert contamination.contaminated(made_docs(spark, []), benchmark).count() == 0
 
 
+def test_much_copied_edits_are_found_beside_a_whole_copy(spark):
+    item = prose(78, 40)
+    edited = " ".join("other" if i % 8 == 7 else w for i, w in enumerate(item.split()))
+    rows = [(1, f"{prose(1)} {item}", "en", "web"), *[(i, f"{prose(i)} {edited} {prose(-i)}", "en", "web") for i in range(2, 16)]]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.score for r in contamination.contaminated(made_docs(spark, rows), benchmark).collect()}
+    assert set(found) == set(range(1, 16)) and found[1] == 1 and all(0.7 < found[i] < 0.85 for i in range(2, 16))
+
+
 def test_scores_of_documents_not_learnt_from(spark):
     good = [(i, prose(i, 150), "en", "web") for i in range(150)]
     bad = [(i, " ".join(["BUY now!!! $$$"] * 50), "en", "web") for i in range(150, 300)]
