@@ -22,7 +22,8 @@ def without_pieces(docs: DataFrame, dropped: DataFrame, split: Callable[[Column]
     lists = dropped.groupBy("key_id", "key_text").agg(F.collect_set("piece").alias("gone"))
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), *document_key())
     same = rows.key_id.eqNullSafe(lists.key_id) & (rows.key_text == lists.key_text)
-    joined = rows.join(lists, same, "left").select("doc", "gone", split(F.col("doc.text")).alias("pieces"))
+    changing = F.when(F.col("gone").isNotNull(), F.col("doc.text"))  # the others need no splitting
+    joined = rows.join(lists, same, "left").select("doc", "gone", split(changing).alias("pieces"))
     left = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), F.col("gone"))
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get("pieces", i)), glue)

@@ -82,3 +82,15 @@ def test_later_copies_of_a_passage_go(spark):
     assert got[1] == rows[1][1] and got[2] == rows[2][1] and got[None] is None and got[5] == ""
     assert len(got[6].split()) < 98
     assert sentences.without_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_passages_that_begin_in_mid_sentence_go(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    passage = words(200)
+    rows = [(i, f"{words(20 + i)} {passage} {words(30)}", 0, "", 0, "") for i in range(16)]
+    got = {r.doc_id: r.text.split() for r in sentences.without_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert " ".join(got[0]) == rows[0][1]
+    for i in range(1, 16):
+        assert got[i][: 20 + i] == rows[i][1].split()[: 20 + i] and got[i][-30:] == rows[i][1].split()[-30:]
+        assert len(got[i]) < 50 + i + 40
