@@ -48,8 +48,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the remaining documents."""
-    return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids of the remaining documents, and a digest of the text that they spell when decoded."""
+    coded = bpe.encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return coded.select("doc_id", "tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

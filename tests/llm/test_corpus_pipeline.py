@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -20,3 +21,10 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert kept.columns == ["doc_id", "text", "lang"]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one, "en"), (1, two, "en"), (None, three, None)], key=str)
     assert corpus_pipeline.drop_copies(spark, spark.createDataFrame([], SCHEMA), "").count() == 0
+
+
+def test_token_ids_spell_the_text(spark):
+    texts = [prose(1), "é  ü\n漢字 ", ""]
+    coded = corpus_pipeline.encode(spark, spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], SCHEMA), "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in coded} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
+    assert all(bool(r.tokens) == bool(texts[r.doc_id]) for r in coded)
