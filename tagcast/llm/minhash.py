@@ -9,9 +9,10 @@ similarity.
 
 Sets that agree in a whole band of coordinates share a bucket.  In a bucket the
 most connected set is the pivot, and all others are compared with it in full.
-That links most of a family of copies without pairing its members.  Only sets
-that are still apart are compared among each other, and only where their exact
-distances to the pivot allow a link (the Jaccard distance is a metric).
+That links most of a family of copies without pairing its members.  Sets that no
+link connects yet are told apart by what each has more and less than their common
+pivot: these counts, and the additions that two sets share, bound how similar they
+can be.  Only the few pairs that may still be linked are compared.
 
 With the default bands a link at the threshold is missed with a chance of about
 2e-9.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcast.llm.components import components
@@ -152,62 +153,77 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return read.groupBy("set_id").agg(F.any_value("shingles").alias("shingles"))
 
 
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _compared(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with the shingles that only one of both has, and whether they are similar enough.
 
-
-def _compared(pairs: DataFrame, whole: DataFrame) -> DataFrame:
-    """``pairs`` (a, b, ...) with the numbers of shingles that both sets share and that they hold together."""
+    ``more`` and ``less`` count the shingles that only ``a`` and only ``b`` has.
+    ``own`` lists the first ones that only ``a`` has: so many that any set which is
+    similar to ``a`` must hold one of them, if it holds any but a few of them.
+    """
     left = whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
-    return shared.withColumn("joint", F.size("of_a") + F.size("of_b") - F.col("shared")).drop("of_a", "of_b")
+    own = pairs.join(left, "a").join(right, "b").withColumn("own", F.array_except("of_a", "of_b"))
+    counted = own.select("a", "b", "own", F.size("own").alias("more"), F.size("of_a").alias("size"), F.size("of_b").alias("other"))
+    shared = F.col("size") - F.col("more")
+    return counted.select(
+        "a",
+        "b",
+        F.slice("own", F.lit(1), F.expr(f"size * {100 - percent} div 100 + 1").cast("int")).alias("own"),
+        "more",
+        (F.col("other") - shared).alias("less"),
+        "size",
+        (100 * shared >= percent * (F.col("other") + F.col("more"))).alias("similar"),
+    )
 
 
 def _links(sets: DataFrame, docs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """Links (a, b) that connect all sets whose similarity reaches ``percent``, directly or through others."""
-    banded = sets.select("set_id", "n_shingles", F.explode("bands").alias("band"))
+    banded = sets.select("set_id", F.explode("bands").alias("band"))
     crowds = banded.groupBy("band").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     shared = stored(banded.join(stored(crowds, f"{path}/crowds"), "band"), f"{path}/shared")
-    met = shared.groupBy("set_id").agg(F.sum("crowd").alias("met"))
-    whole = stored(_whole_sets(docs, sets.join(met, "set_id").select("set_id", "key_id", "key_text"), size), f"{path}/whole")
-    rank = F.struct("met", "n_shingles", "set_id")
-    pivots = shared.join(met, "set_id").groupBy("band").agg(F.max(rank).alias("pivot"))
-    pivots = stored(pivots.select("band", F.col("pivot.set_id").alias("pivot")), f"{path}/pivots")
-    near = stored(
-        _compared(
-            shared.join(pivots, "band").filter("set_id != pivot").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct(),
-            whole,
-        ),
-        f"{path}/near",
-    )
-    links = near.filter(100 * F.col("shared") >= percent * F.col("joint")).select("a", "b")
+    ranked = stored(shared.groupBy("set_id").agg(F.sum("crowd").alias("met")), f"{path}/ranked")
+    whole = stored(_whole_sets(docs, sets.join(ranked, "set_id").select("set_id", "key_id", "key_text"), size), f"{path}/whole")
+    first = shared.join(ranked, "set_id").groupBy("band").agg(F.max(F.struct("met", "set_id")).alias("pivot"))
+    pivots = stored(first.select("band", F.col("pivot.set_id").alias("b")), f"{path}/pivots")
+    pairs = shared.join(pivots, "band").filter("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
+    near = stored(_compared(pairs, whole, percent), f"{path}/near")
+    links = near.filter("similar").select("a", "b")
     groups = stored(components(links), f"{path}/groups")
 
-    # What is left: sets of one bucket that no link connects yet.
-    measured = near.select(F.col("a").alias("set_id"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("joint")).alias("away"))
-    placed = (
-        shared.select("band", "set_id", "n_shingles")
-        .join(pivots, "band")
-        .join(measured, ["set_id", "pivot"], "left")
-        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("band", "set_id", "n_shingles", F.coalesce("away", F.lit(0.0)).alias("away"), F.coalesce("root", "set_id").alias("root"))
-    )
-    placed = stored(placed.filter("away > 0"), f"{path}/placed")  # the pivot has met them all
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    open_sets = stored(placed.join(split.select("band"), "band", "left_semi"), f"{path}/open")
-    a, b = open_sets.alias("a"), open_sets.alias("b")
-    apart = (
-        (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.root") < F.col("b.root"))
-        & _sizes_allow(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
-        & (F.abs(F.col("a.away") - F.col("b.away")) <= 1 - percent / 100 + 1e-9)
-    )
-    rest = a.join(b, apart).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    more = _compared(rest, whole).filter(100 * F.col("shared") >= percent * F.col("joint")).select("a", "b")
+    # What is left: sets around one pivot that no link connects yet.
+    placed = near.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    split = placed.groupBy("b").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    apart = stored(placed.join(split.select("b"), "b", "left_semi"), f"{path}/apart")
+    rest = stored(_unlike_pivot(apart, percent), f"{path}/rest")
+    more = _compared(rest, whole, percent).filter("similar").select("a", "b")
     return links.unionByName(stored(more, f"{path}/more"))
 
 
+def _unlike_pivot(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets around one pivot that may be similar although no link connects them.
+
+    Two sets differ at least in the additions that they do not share and by the
+    difference of what they lack.  Similar sets without a common addition are found
+    by these counts alone; all others share one of the listed additions.
+    """
+    facts = F.struct("a", "root", "more", "less", "size", (F.col("more") - F.size("own")).alias("unlisted"))
+    one, two = (apart.select("b", facts.alias(side), F.col("own").alias(f"own_{side}")) for side in ("x", "y"))
+    differing = F.expr("x.more + y.more + abs(x.less - y.less)")
+    allowed = F.expr(f"{100 - percent} * (x.size + y.size)")
+    apart_yet = F.expr(f"x.root < y.root and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
+    ends = [F.col("x.a").alias("a"), F.col("y.a").alias("b")]
+    by_counts = one.drop("own_x").join(two.drop("own_y"), "b").filter(apart_yet & ((100 + percent) * differing <= allowed))
+    by_additions = (
+        one.select("b", "x", F.explode("own_x").alias("shingle"))
+        .join(two.select("b", "y", F.explode("own_y").alias("shingle")), ["b", "shingle"])
+        .filter(apart_yet)
+        .groupBy("b", "x", "y")
+        .agg(F.count("*").alias("common"))
+        .filter((100 + percent) * (differing - 2 * (F.col("common") + F.expr("x.unlisted + y.unlisted"))) <= allowed)
+    )
+    return by_counts.select(*ends).unionByName(by_additions.select(*ends)).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents linked by steps of a Jaccard similarity of ``percent`` hundredths or more.
 
