@@ -63,7 +63,7 @@ def live_tokens(col: Column) -> Column:
     would; a leading separator yields a leading empty token.  An empty text is
     one empty token, a text of white space alone has none.
     """
-    stripped = F.regexp_replace(col, f"{LIVE_WS}$", "")
+    stripped = F.regexp_replace(col, rf"{LIVE_WS}\z", "")
     pieces = F.when((stripped == "") & (col != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, LIVE_WS, -1)
     )

@@ -118,15 +118,35 @@ def llr_micro(k11: Column, k12: Column, k21: Column, k22: Column) -> Column:
     return F.floor(F.greatest(g, F.lit(0.0)) * F.lit(1e6) + F.lit(0.5)).cast("bigint")
 
 
-def llr_scores(counts: DataFrame, sampled: DataFrame, n_rows: int, primary: str) -> DataFrame:
-    """Attach the full contingency table and LLR to each co-occurring pair.
+def scored_pairs(sampled: DataFrame, n_rows: int, primary: str) -> DataFrame:
+    """Count every co-occurring pair and score it, in one pass over the sampled rows.
 
-    ``n_rows`` is the universe size ``N``, a single number.
+    Each sampled item carries its number of rows into the pair join, so the large
+    table of pairs is shuffled for its count alone.  Sampling has bounded how often
+    an item occurs, so no item is hot here.  ``n_rows`` is the universe size ``N``.
     """
-    marg = item_marginals(sampled)
+    rows = sampled.join(item_marginals(sampled), ["modality", "item"])
+    targets = rows.filter(F.col("modality") == primary).select("row_id", F.col("item").alias("target"), F.col("n_rows").alias("a"))
+    features = rows.select("modality", "row_id", F.col("item").alias("feature"), F.col("n_rows").alias("b"))
+    pairs = (
+        targets.join(features, "row_id")
+        .filter((F.col("modality") != primary) | (F.col("target") != F.col("feature")))
+        .groupBy("modality", "target", "feature")
+        .agg(F.count(F.lit(1)).alias("k11"), F.max("a").alias("a"), F.max("b").alias("b"))
+    )
+    return _with_llr(pairs, n_rows)
+
+
+def score_counts(counts: DataFrame, marg: DataFrame, n_rows: int, primary: str) -> DataFrame:
+    """Score counted pairs, given how many sampled rows hold each item (modality, item, n_rows)."""
     a = marg.filter(F.col("modality") == primary).select(F.col("item").alias("target"), F.col("n_rows").alias("a"))
     b = marg.select("modality", F.col("item").alias("feature"), F.col("n_rows").alias("b"))
-    cells = counts.join(a, "target").join(b, ["modality", "feature"]).withColumn("_n", F.lit(int(n_rows)).cast("bigint")).select(
+    return _with_llr(counts.join(a, "target").join(b, ["modality", "feature"]), n_rows)
+
+
+def _with_llr(pairs: DataFrame, n_rows: int) -> DataFrame:
+    """The contingency table and LLR of pairs with ``k11`` and the rows of their target (``a``) and feature (``b``)."""
+    cells = pairs.withColumn("_n", F.lit(int(n_rows)).cast("bigint")).select(
         "modality",
         "target",
         "feature",
@@ -208,6 +228,6 @@ def train_cco(
     trainable = drop_sentinel(matrix.filter(F.col("modality").isin(*settings.modalities)), settings.keep_sentinel_in)
     sampled = downsample(trainable, settings.max_interactions, settings.seed, **hot_options).checkpoint(eager=True)
     counts = cooccurrence_counts(sampled, settings.primary)
-    scored = llr_scores(counts, sampled, n_rows, settings.primary)
+    scored = scored_pairs(sampled, n_rows, settings.primary)
     indicators = top_indicators(scored, settings.max_indicators)
     return Trained(matrix, n_rows, sampled, counts, scored, indicators)

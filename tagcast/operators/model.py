@@ -1,11 +1,13 @@
 """The model as tables: indicators, vocabulary and one metadata row.
 
 The model stays distributed: indicators and vocabulary are Parquet tables
-partitioned by modality, so loading one modality prunes the others.
+partitioned by modality, so loading one modality prunes the others.  A saved
+model is a series of versions, of which the last complete one is current.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tagcast import schemas
 from tagcast.operators.cco import TrainSettings
 from tagcast.operators.ordering import with_positions
-from tagcast.session import path_exists
+from tagcast.session import create_marker, list_names
 
 
 @dataclass
@@ -103,29 +105,39 @@ def metadata_frame(spark: SparkSession, settings: TrainSettings, n_rows: int) ->
     return spark.createDataFrame([row], schemas.MODEL_METADATA)
 
 
-def save_model(model: Model, path: str) -> None:
-    """Write the model under ``path``, replacing any model already there."""
+def save_model(model: Model, path: str, version: str = "model") -> None:
+    """Write the model as a new version under ``path`` and make it the current one.
+
+    Every save has its own folder.  An empty marker file that names the folder is
+    created last, so a save that stops midway leaves the version before it in
+    use, whole.  Earlier versions stay and can be loaded by their name.
+    """
     spark = model.indicators.sparkSession
-    base = path.rstrip("/")
-    model.indicators.select(*schemas.INDICATORS.fieldNames()).write.mode("overwrite").partitionBy(
-        "modality"
-    ).parquet(f"{base}/indicators")
-    model.vocabulary.select(*schemas.VOCABULARY.fieldNames()).write.mode("overwrite").partitionBy(
-        "modality"
-    ).parquet(f"{base}/vocabulary")
-    metadata_frame(spark, model.settings, model.n_rows).coalesce(1).write.mode("overwrite").parquet(
-        f"{base}/metadata"
-    )
+    number = len(list_names(spark, f"{path.rstrip('/')}/published"))
+    name = f"{number:08d}.{version}.{uuid.uuid4().hex[:12]}"
+    base = f"{path.rstrip('/')}/versions/{name}"
+    model.indicators.select(*schemas.INDICATORS.fieldNames()).write.partitionBy("modality").parquet(f"{base}/indicators")
+    model.vocabulary.select(*schemas.VOCABULARY.fieldNames()).write.partitionBy("modality").parquet(f"{base}/vocabulary")
+    metadata_frame(spark, model.settings, model.n_rows).coalesce(1).write.parquet(f"{base}/metadata")
+    create_marker(spark, f"{path.rstrip('/')}/published/{name}")
+
+
+def _published(spark: SparkSession, path: str, version: str | None) -> list[str]:
+    names = list_names(spark, f"{path.rstrip('/')}/published")
+    return [n for n in names if version is None or n.split(".", 1)[1].rsplit(".", 1)[0] == version]
 
 
-def has_model(spark: SparkSession, path: str) -> bool:
-    """Whether a complete model is saved at ``path``; its metadata is written last."""
-    return path_exists(spark, f"{path.rstrip('/')}/metadata/_SUCCESS")
+def has_model(spark: SparkSession, path: str, version: str | None = None) -> bool:
+    """Whether a complete model (of this version, if given) is saved at ``path``."""
+    return bool(_published(spark, path, version))
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Read a saved model with declared schemas; only listed modalities load."""
-    base = path.rstrip("/")
+def load_model(spark: SparkSession, path: str, version: str | None = None) -> Model:
+    """Read the current model, or the latest save of ``version``, with declared schemas; only listed modalities load."""
+    names = _published(spark, path, version)
+    if not names:
+        raise FileNotFoundError(f"no saved model {version or ''} at {path}")
+    base = f"{path.rstrip('/')}/versions/{names[-1]}"
     meta = spark.read.schema(schemas.MODEL_METADATA).parquet(f"{base}/metadata").first()
     settings = TrainSettings(
         primary=meta["primary_modality"],

@@ -176,9 +176,10 @@ def fit(
     settings: cco.TrainSettings,
     out: str | None = None,
     matrix: DataFrame | None = None,
+    version: str = "model",
     **hot_options,
 ) -> Model:
-    """Train, save under ``out`` and return the model as loaded back.
+    """Train, save under ``out`` as ``version`` and return the model as loaded back.
 
     ``matrix`` may carry the already checkpointed binary interactions.
     """
@@ -186,8 +187,8 @@ def fit(
     out = out or run_folder(spark, "model")
     trained = cco.train_cco(interactions, settings, matrix=matrix, **hot_options)
     model = Model(trained.indicators, _vocabulary(trained.matrix, settings), settings, trained.n_rows)
-    save_model(model, out)
-    return load_model(spark, out)
+    save_model(model, out, version)
+    return load_model(spark, out, version)
 
 
 def archive_model(
@@ -325,8 +326,7 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     matrix = _matrix(spark, folder)
     n_rows = cco.universe_size(matrix).first()["n_rows"]
     sampled = cco.downsample(ix.drop_sentinel(matrix.filter(F.col("modality").isin(*ix.TRAINED_MODALITIES))))
-    counts = cco.cooccurrence_counts(sampled, ix.HASHTAG)
-    return cco.llr_scores(counts, sampled, n_rows, ix.HASHTAG)
+    return cco.scored_pairs(sampled, n_rows, ix.HASHTAG)
 
 
 def llr_scores(spark: SparkSession, folder: str) -> DataFrame:

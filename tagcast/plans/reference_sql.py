@@ -209,6 +209,14 @@ ITEM_MARGINALS_SQL = ARCHIVE_PAIRS + (
 ROW_LENGTHS_SQL = ARCHIVE_PAIRS + (
     "select modality, row_id, count(distinct item) as n_items from pairs where item <> 'None' group by all"
 )
+
+
+def model_until_sql(week: str, cap: int = 500) -> str:
+    """Indicators of the posts fetched in the week from this Monday or earlier."""
+    upto = f"upto as (select * from posts where cast(date_trunc('week', fetched_at) as date) <= date '{week}')"
+    return _with(POSTS, upto, pairs_fragment(source="upto"), cco_fragment(cap=cap), top_fragment()) + INDICATOR_COLUMNS
+
+
 _ARCHIVE_CCO = _with(POSTS, pairs_fragment(), cco_fragment())
 DOWNSAMPLE_INTERACTIONS_SQL = _ARCHIVE_CCO + "select modality, row_id, item from sampled"
 COOCCURRENCE_SQL = _ARCHIVE_CCO + "select target, feature, k11 from counts where modality = 'hashtag'"
@@ -402,6 +410,43 @@ select query_id, rank, target, score_micro from (
 
 RECOMMEND_LIVE_POSTS_SQL = _live_recommend(_LIVE_FEATURES)
 RECOMMEND_LIVE_STREAM_SQL = _live_recommend(_LIVE_FEATURES, tracked_only=True)
+
+
+def model_refresh_sql(week: str) -> str:
+    """Suggestions for the posts of one week of the feed, from the model trained on everything before it."""
+    live = pairs_fragment(
+        "query_id",
+        "(select query_id, body, hashtags, list_filter(mentions, lambda x: x <> '') as mentions "
+        f"from lposts join feed_weeks using (stream_seq) where week < date '{week}')",
+        ("word", "hashtag", "mention"),
+    )
+    return _with(
+        POSTS,
+        LIVE_CLASSIFIED,
+        """feed_weeks as (
+  select stream_seq, cast(max(date_trunc('week', received_at)) over (order by stream_seq) as date) as week from live_posts)""",
+        pairs_fragment().replace("pairs as", "archive_pairs as", 1),
+        live.replace("pairs as", "feed_pairs as", 1),
+        "pairs as (select * from archive_pairs union all select * from feed_pairs)",
+        cco_fragment(),
+        top_fragment(),
+        _LIVE_FEATURES,
+        _LIVE_TRACKED,
+    ) + f""",
+scores as (
+  select f.query_id, m.target, sum(m.llr_micro)::bigint as score_micro
+  from lfeatures f join indicators m on m.modality = f.modality and m.feature = f.feature
+  where f.query_id in (select query_id from tracked)
+    and f.query_id in (select query_id from lposts join feed_weeks using (stream_seq) where week = date '{week}')
+  group by all)
+select query_id, rank, target, score_micro, date '{week}' as model_week from (
+  select query_id, cast(row_number() over (partition by query_id order by score_micro desc, target) as integer) as rank,
+         target, score_micro
+  from scores s where not exists (
+    select 1 from lfeatures u where u.query_id = s.query_id and u.modality = 'hashtag' and u.feature = s.target))
+where rank <= 4"""
+
+
 READ_POST_STREAM_SQL = "select stream_seq, received_at, payload from live_posts"
 TRACK_TERMS_STREAM_SQL = _with(LIVE_CLASSIFIED, _LIVE_TRACKED) + "select query_id, matched_terms from tracked"
 ENRICH_STREAM_SQL = _with(LIVE_CLASSIFIED, _LIVE_FEATURES, _LIVE_TRACKED) + (

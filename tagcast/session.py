@@ -40,6 +40,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)) if fs.exists(jvm_path) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which readers see at once or not at all."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).create(jvm_path, False).close()
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside an input folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -15,22 +15,25 @@ MALFORMED_JSON = "malformed_json"
 MISSING_FIELD = "missing_field"
 
 
-def json_value(payload: Column) -> Column:
-    """The payload as a variant; null unless it is exactly one complete JSON value."""
-    mark = F.sha2(payload, 256)
-    framed = F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>"
-    )
-    whole = (F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "string") == mark)
-    return F.when(whole, F.get(framed, F.lit(0)))
+def with_json_value(raw: DataFrame) -> DataFrame:
+    """Add ``_v``: the payload as a variant; null unless it is exactly one complete JSON value.
+
+    The parsed value is a column of its own before anything reads it, so each
+    message is parsed once.
+    """
+    mark = F.sha2(F.col("payload"), 256)
+    framed = F.concat(F.lit("["), F.col("payload"), F.lit(',"'), mark, F.lit('"]'))
+    parsed = raw.withColumn("_framed", F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>"))
+    whole = (F.size("_framed") == 2) & (F.try_variant_get(F.get("_framed", F.lit(1)), "$", "string") == mark)
+    return parsed.withColumn("_v", F.when(whole, F.get("_framed", F.lit(0)))).drop("_framed")
 
 
 def withdrawn_posts(raw: DataFrame) -> DataFrame:
     """Distinct ids (``row_id``) of the posts that delete notices name."""
     status = "$.delete.status.id_str"
-    v = json_value(F.col("payload"))
+    v = F.col("_v")
     named = F.schema_of_variant(F.try_variant_get(v, status, "variant")) == "STRING"
-    return raw.select(F.when(named, F.try_variant_get(v, status, "string")).alias("row_id")).filter("row_id is not null").distinct()
+    return with_json_value(raw).select(F.when(named, F.try_variant_get(v, status, "string")).alias("row_id")).filter("row_id is not null").distinct()
 
 
 def classify_messages(raw: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     reason.  ``query_id`` is ``id_str`` when it is a JSON string, otherwise
     the SHA-256 of the payload.
     """
-    v = json_value(F.col("payload"))
+    v = F.col("_v")
     text_type = F.schema_of_variant(F.try_variant_get(v, "$.text", "variant"))
     entities = F.try_variant_get(v, "$.entities", "map<string,variant>")
     tags = F.try_variant_get(v, "$.entities.hashtags", "array<variant>")
@@ -55,7 +58,7 @@ def classify_messages(raw: DataFrame) -> DataFrame:
         F.schema_of_variant(F.try_variant_get(v, "$.id_str", "variant")) == "STRING",
         F.try_variant_get(v, "$.id_str", "string"),
     )
-    return raw.select(
+    return with_json_value(raw).select(
         *raw.columns,
         reason.alias("reason"),
         F.coalesce(id_str, F.sha2(F.col("payload"), 256)).alias("query_id"),

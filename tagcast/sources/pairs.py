@@ -21,7 +21,7 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     trailing empty strings): ``1,a,`` is kept, ``1,`` and ``1,a,b`` are not.
     Fields are not trimmed; a carriage return stays in the item.
     """
-    fields = F.split(F.regexp_replace(F.col(line_col), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col(line_col), r",+\z", ""), ",", -1)
     keep = [c for c in lines.columns if c != line_col]
     return (
         lines.withColumn("_f", fields)

@@ -32,7 +32,7 @@ def test_live_word_cleaning(spark):
     texts = ["Hot slice!", "Café_1!", "see http://t.co/x", "a !!! a", "a b", " lead", "trail  ", ""]
     df = spark.createDataFrame([(t,) for t in texts], "body string")
     got = [r[0] for r in df.select(live_tokens(F.col("body"))).collect()]
-    assert got == [["hot", "slice"], ["caf1"], ["see", "httptcox"], ["a", "", "a"], ["ab"], ["", "lead"], ["trail"], []]
+    assert got == [["hot", "slice"], ["caf1"], ["see", "httptcox"], ["a", "", "a"], ["ab"], ["", "lead"], ["trail"], [""]]
 
 
 def test_hashtag_location_and_mention_items(spark):
