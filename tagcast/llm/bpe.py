@@ -157,8 +157,10 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
                 decoded = [codec.decode(t.tolist()) for t in tokens]
                 yield batch[["doc_id"]][a:b].assign(tokens=tokens, decoded=decoded)
 
-    raw = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return raw.mapInPandas(both, "doc_id long, tokens array<int>, decoded string")
+    # Ids pass as text, since pandas rounds large ids beside a null.
+    raw = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    found = raw.mapInPandas(both, "doc_id string, tokens array<int>, decoded string")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:

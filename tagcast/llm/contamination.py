@@ -96,7 +96,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
 
     path = run_folder(spark, "benchmark-words")
     keyed = docs.select(*document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    keyed.mapInPandas(hits, "key_id long, key_text long, words binary, at array<int>, runs array<long>").write.parquet(path)
+    # Ids pass as text, since pandas rounds large ids beside a null.
+    keyed.withColumn("key_id", F.col("key_id").cast("string")).mapInPandas(hits, "key_id string, key_text long, words binary, at array<int>, runs array<long>").write.parquet(path)
     suspects = spark.read.parquet(path)
     found = suspects.select("key_id", "key_text", F.explode(F.arrays_zip("at", "runs")).alias("hit")).select(
         "key_id", "key_text", F.col("hit.at").alias("at"), F.col("hit.runs").alias("run")
@@ -129,11 +130,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
 
     best = F.struct("score", -F.col("first_word"))
     return (
-        cut.mapInPandas(aligned, "key_id long, key_text long, item_id long, first_word int, score double")
+        cut.mapInPandas(aligned, "key_id string, key_text long, item_id long, first_word int, score double")
         .filter(F.col("score") >= score)
         .groupBy("key_id", "key_text", "item_id")
         .agg(F.max("score").alias("score"), F.max_by("first_word", best).alias("first_word"))
-        .select(F.col("key_id").alias("doc_id"), "item_id", "score", "first_word", "key_text")
+        .select(F.col("key_id").cast("long").alias("doc_id"), "item_id", "score", "first_word", "key_text")
     )
 
 

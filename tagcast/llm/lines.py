@@ -142,11 +142,13 @@ def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float) -> DataFra
                 }
             )
 
-    return texts.mapInPandas(
+    # Ids pass as text, since pandas rounds large ids beside a null.
+    found = texts.withColumn("key_id", F.col("key_id").cast("string")).mapInPandas(
         looked_up,
-        "key_id long, key_text long, piece int, name long, raw long, size int, "
+        "key_id string, key_text long, piece int, name long, raw long, size int, "
         "sketch long, part1 long, part2 long, part3 long, prefix array<int>",
     )
+    return found.withColumn("key_id", F.col("key_id").cast("long"))
 
 
 def _marked(lines: DataFrame) -> np.ndarray:

@@ -139,7 +139,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
         doc_ids, ids, n, segment = [], [], 0, 0
         for batch in batches:
             for doc_id, own in zip(batch["doc_id"].tolist(), memory.encode(batch["text"].tolist()), strict=True):
-                doc_ids.append(None if doc_id != doc_id else doc_id)
+                doc_ids.append(None if doc_id is None else int(doc_id))
                 ids.append(np.append(own, end_id).astype(np.uint32))
                 n += len(own) + 1
                 if n >= segment_ids:
@@ -150,7 +150,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
 
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(segments, SEGMENTS).write.parquet(path)
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ids pass as text, since pandas rounds large ids beside a null.
+    ordered.select(F.col("doc_id").cast("string"), "text").mapInPandas(segments, SEGMENTS).write.parquet(path)
 
 
 def _segment(part: int, segment: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> pd.DataFrame:
@@ -181,11 +183,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(row["sizes"])
                 begins = ends - row["sizes"]
                 tokens = [ids[4 * a : 4 * b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-                doc_ids = pd.array([None if x != x else x for x in row["doc_ids"]], dtype="Int64")
+                doc_ids = pd.array([None if x is None else int(x) for x in row["doc_ids"]], dtype="Int64")
                 place = {"part": row["part"], "segment": row["segment"]}
                 yield pd.DataFrame({"doc_id": doc_ids, "begin": begins, "tokens": tokens}).assign(**place)
 
-    read = stored.mapInPandas(documents, "part int, segment int, doc_id long, begin long, tokens binary")
+    named = stored.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    read = named.mapInPandas(documents, "part int, segment int, doc_id long, begin long, tokens binary")
     return read.join(starts, ["part", "segment"]).select("doc_id", (F.col("start") + F.col("begin")).alias("start"), "tokens")
 
 
