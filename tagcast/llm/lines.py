@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcast.llm.pieces import blocks, run_hashes
-from tagcast.llm.rewriting import document_key, without_pieces
+from tagcast.llm.rewriting import document_key, without_pieces, written
 from tagcast.session import run_folder, table_path
 
 SIMILARITY = 0.8
@@ -208,44 +208,32 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     share = spark.sparkContext.broadcast
     texts = docs.select(*document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     path = run_folder(spark, "lines")
-    _prefixes(texts, share(_word_counts(texts)), similarity).write.parquet(f"{path}/lines")
-    lines = spark.read.parquet(f"{path}/lines")
+    lines = written(_prefixes(texts, share(_word_counts(texts)), similarity), f"{path}/lines")
     place = F.struct("key_id", "key_text", "piece")
-    lines.groupBy("name").agg(
+    named = lines.groupBy("name").agg(
         F.min(place).alias("first"),
         (F.count("*") > 1).alias("repeated"),
         *[F.any_value(c).alias(c) for c in ("raw", "size", *_SKETCH, "prefix")],
-    ).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+    )
+    sets = written(named, f"{path}/sets")
     # A smaller set resembles only its equals, which share its name: one word more or less is too much.
     resembling = sets.filter(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
     looked_up = resembling.select("name", "size", *_SKETCH, F.posexplode("prefix").alias("rank", "word"))
-    (
-        looked_up.alias("a")
-        .join(
-            looked_up.alias("b"),
-            (F.col("a.word") == F.col("b.word")) & (F.col("a.name") != F.col("b.name")) & _may_match("a", "b", similarity),
-            "left_semi",
-        )
-        .select("name", "size", *_SKETCH, "rank", "word")
-        .write.parquet(f"{path}/suspects")
+    near = looked_up.alias("a").join(
+        looked_up.alias("b"),
+        (F.col("a.word") == F.col("b.word")) & (F.col("a.name") != F.col("b.name")) & _may_match("a", "b", similarity),
+        "left_semi",
     )
-    suspects = spark.read.parquet(f"{path}/suspects")
+    suspects = written(near.select("name", "size", *_SKETCH, "rank", "word"), f"{path}/suspects")
     marked = _marked(sets.join(suspects, "name", "left_semi"))
     whole = _whole_sets(texts, share(marked)).groupBy("name").agg(F.any_value("words").alias("words"))
-    sets.select("name", "first").join(whole, "name").write.parquet(f"{path}/whole")
-    compared = spark.read.parquet(f"{path}/whole").join(suspects, "name")
+    compared = written(sets.select("name", "first").join(whole, "name"), f"{path}/whole").join(suspects, "name")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     same = shared >= similarity * (F.col("a.size") + F.col("b.size") - shared) - 1e-9
     # Both sides read the same columns in the same order, so Spark shuffles the word sets once.
     earlier = (F.col("a.word") == F.col("b.word")) & (F.col("a.name") != F.col("b.name")) & (F.col("b.first") < F.col("a.first"))
-    later = (
-        compared.alias("a")
-        .join(compared.alias("b"), earlier & _may_match("a", "b", similarity) & same, "left_semi")
-        .select("name")
-        .distinct()
-        .withColumn("matched", F.lit(True))
-    )
+    matched = compared.alias("a").join(compared.alias("b"), earlier & _may_match("a", "b", similarity) & same, "left_semi")
+    later = written(matched.select("name").distinct(), f"{path}/later").withColumn("matched", F.lit(True))
     judged = (
         sets.select("name", "first", "repeated")
         .join(later, "name", "left")

@@ -1,4 +1,4 @@
-"""Take chosen pieces (lines, sentences) out of the texts of a table."""
+"""Take chosen pieces (lines, sentences) out of the texts of a table, and write the steps that lead there."""
 
 from __future__ import annotations
 
@@ -8,6 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Lets go of an execution's shuffle files at its end.
+_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it again; its shuffle files go once it is written, not at some later time."""
+    conf = df.sparkSession.conf
+    before = conf.get(_RELEASE, "false")
+    conf.set(_RELEASE, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_RELEASE, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def document_key() -> list[Column]:
     """What tells documents apart: rows equal in id and text are one document."""
     return [F.col("doc_id").cast("long").alias("key_id"), F.xxhash64("text").alias("key_text")]
