@@ -57,7 +57,9 @@ class LineSets:
         breaks = np.flatnonzero(data == 10)
         starts, hashes = _word_hashes(data)
         line = np.searchsorted(breaks, starts) - 1
-        order = np.lexsort((hashes, line))
+        # One sort by line and word: the line's number takes the place of the hash's lowest bits.
+        room = np.uint64(max(1, len(breaks).bit_length()))
+        order = np.argsort(line.astype(np.uint64) << np.uint64(64) - room | hashes >> room)
         hashes, line = hashes[order], line[order]
         new = np.ones(len(line), bool)
         new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
@@ -83,8 +85,8 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list
             yield batch[a:b], texts[a:b]
 
 
-def _word_counts(texts: DataFrame) -> np.ndarray:
-    """How often words of each cell occur: cells, not words, so the result has a fixed size."""
+def _cell_ranks(texts: DataFrame) -> np.ndarray:
+    """The place of each cell when ordered by how often its words occur: cells, not words, so the result has a fixed size."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(_CELLS, np.int64)
@@ -105,10 +107,12 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
     total = np.zeros((_CELLS // _SLICE, _SLICE), np.int64)
     for row in texts.mapInPandas(counted, schema).repartition("part").mapInPandas(added, schema).toLocalIterator():
         total[row.part] = row.counts
-    return total.reshape(-1)
+    ranks = np.empty(_CELLS, np.int64)
+    ranks[np.argsort(total.reshape(-1), kind="stable")] = np.arange(_CELLS)
+    return ranks
 
 
-def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float) -> DataFrame:
+def _prefixes(texts: DataFrame, ranks: Broadcast, similarity: float) -> DataFrame:
     """One row for each line: its set's name, size, sketch and rarest words."""
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,8 +121,8 @@ def _prefixes(texts: DataFrame, counts: Broadcast, similarity: float) -> DataFra
             if not len(found.lines):
                 continue
             owner = np.repeat(np.arange(len(found.lines)), found.sizes)
-            rarity = counts.value[_cell(found.words)]
-            order = np.lexsort((found.words, rarity, owner))
+            # A line's words are sorted already, so a stable sort leaves those of one cell in order.
+            order = np.argsort(owner * _CELLS + ranks.value[_cell(found.words)], kind="stable")
             rank = np.arange(len(owner)) - np.repeat(found.begins, found.sizes)
             length = found.sizes - np.ceil(similarity * found.sizes - 1e-9).astype(np.int64) + 1
             rare = order[rank < length[owner]]
@@ -208,7 +212,7 @@ def without_similar_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     share = spark.sparkContext.broadcast
     texts = docs.select(*document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     path = run_folder(spark, "lines")
-    lines = written(_prefixes(texts, share(_word_counts(texts)), similarity), f"{path}/lines")
+    lines = written(_prefixes(texts, share(_cell_ranks(texts)), similarity), f"{path}/lines")
     place = F.struct("key_id", "key_text", "piece")
     named = lines.groupBy("name").agg(
         F.min(place).alias("first"),
