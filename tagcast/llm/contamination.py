@@ -1,10 +1,12 @@
 """Find copies of benchmark items in documents, also edited ones.
 
-Runs of five words from the items are looked up in every document.  Each one
-found seeds a window of the document, however common the run is.  Windows that
-hold enough of the item's words are aligned with it word by word
-(Smith-Waterman).  The score is the alignment's part of what the whole item
-would reach.
+Seeds of four words from the items are looked up in every document.  A phrase
+that many different items share says nothing about one of them, so it seeds
+only items without a rarer one.  How often documents hold a seed does not
+matter, so a much-copied text stays visible.  Each seed found marks a window of
+the document.  Windows that hold enough of the item's words are aligned with it
+word by word (Smith-Waterman).  The score is the alignment's part of what the
+whole item would reach.
 """
 
 from __future__ import annotations
@@ -13,14 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagcast.llm.pieces import blocks, run_hashes
 from tagcast.llm.rewriting import document_key
 from tagcast.session import checkpoint_root, run_folder, table_path
 
-SEED_WORDS = 5
+#: Places of a seed's words: in a row, or with a gap, so that a copy with every fourth word replaced still holds one.
+SEEDS = ((0, 1, 2, 3), (0, 1, 2, 4))
+#: Different items that may share a seed before it counts as a stock phrase.
+SHARED_BY = 100
 #: Part of an item's full score from which a document counts as holding it.
 SCORE = 0.5
 #: The items' runs are marked in so many bits, a fixed size that can go to every task.
@@ -30,20 +35,25 @@ _CELLS_AT_ONCE = 1 << 22
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def _runs(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each text: its place, its words' hashes and those of its runs of words."""
+def _runs(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text: its place, its words' hashes, and where its seeds begin with their hashes."""
     for a, b in blocks(texts):
         data = np.frombuffer(b"\n" + b"\n".join(texts[a:b]).lower() + b"\n", np.uint8)
         blank = _BLANK[data]
         starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
         words = run_hashes(data, starts, np.flatnonzero(~blank[:-1] & blank[1:]) + 1)
-        runs = np.zeros(max(0, len(words) - SEED_WORDS + 1), np.uint64)
-        for i in range(SEED_WORDS):
-            runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(runs)]
-        runs ^= runs >> np.uint64(31)
+        seeds = []
+        for shape in SEEDS:
+            count = max(0, len(words) - shape[-1])
+            runs = np.full(count, shape[-1], np.uint64)
+            for place in shape:
+                runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[place : place + count]
+            seeds.append(runs ^ runs >> np.uint64(31))
         first = np.searchsorted(starts, np.cumsum([1, *[len(t) + 1 for t in texts[a:b]]]))
         for i in range(b - a):
-            yield a + i, words[first[i] : first[i + 1]], runs[first[i] : max(first[i], first[i + 1] - SEED_WORDS + 1)]
+            begin, end = first[i], first[i + 1]
+            own = [runs[begin : max(begin, end - shape[-1])] for runs, shape in zip(seeds, SEEDS, strict=True)]
+            yield a + i, words[begin:end], np.concatenate([np.arange(len(x), dtype=np.int32) for x in own]), np.concatenate(own)
 
 
 def _words32(words: np.ndarray) -> bytes:
@@ -52,10 +62,21 @@ def _words32(words: np.ndarray) -> bytes:
 
 def _items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for i, words, runs in _runs(batch["text"].tolist()):
+        for i, words, at, runs in _runs(batch["text"].tolist()):
             if len(runs):
                 item = {"item_id": int(batch["item_id"].iloc[i]), "item": _words32(words), "n_item": len(words)}
-                yield pd.DataFrame([item | {"runs": runs.view(np.int64)}])
+                yield pd.DataFrame([item | {"at": at, "runs": runs.view(np.int64)}])
+
+
+def _seeds(items: DataFrame) -> DataFrame:
+    """Each item's seeds (item_id, n_item, item_at, run) without stock phrases, unless it has nothing rarer."""
+    found = items.select("item_id", "n_item", F.xxhash64("item").alias("wording"), F.explode(F.arrays_zip("at", "runs")).alias("seed")).select(
+        "item_id", "n_item", "wording", F.col("seed.at").alias("item_at"), F.col("seed.runs").alias("run")
+    )
+    sharing = found.select("run", "wording").distinct().groupBy("run").agg(F.count("*").alias("held_by"))
+    rarest = F.min("held_by").over(Window.partitionBy("item_id", "wording"))
+    ranked = found.join(sharing, "run").withColumn("rarest", rarest)
+    return ranked.filter(F.col("held_by") <= F.greatest(F.lit(SHARED_BY), "rarest")).select("item_id", "n_item", "item_at", "run")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) -> DataFrame:
@@ -65,16 +86,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
     ``score`` (1 for a whole copy) and ``first_word``, where the best window
     begins, once for each document and item, and the document's ``key_text``.
-    Null and empty texts, null item ids and items under five words match
-    nothing.  Rows equal in id and text are one document.
+    Null and empty texts, null item ids and items under four words match
+    nothing.  Neither does a document that shares only stock phrases with an
+    item that has words of its own.  Rows equal in id and text are one document.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = benchmark.filter("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text")
     )
-    items = texts.mapInPandas(_items, "item_id long, item binary, n_item int, runs array<long>").checkpoint()
-    seeds = items.select("item_id", F.posexplode("runs").alias("item_at", "run"))
+    items = texts.mapInPandas(_items, "item_id long, item binary, n_item int, at array<int>, runs array<long>").checkpoint()
+    seeds = _seeds(items).checkpoint()
     bit = F.pmod("run", F.lit(_MARKS))
     words = seeds.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(run, {_MARKS}) & 63 as int))").alias("bit"))
     marks = np.zeros(_MARKS // 64, np.int64)
@@ -85,11 +107,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for i, words, runs in _runs(batch["text"].tolist()):
+            for i, words, at, runs in _runs(batch["text"].tolist()):
                 bit = runs.view(np.int64) % _MARKS
-                at = np.flatnonzero(shared.value[bit >> 6] >> (bit & 63) & 1)
-                if len(at):
-                    found.append((i, _words32(words), at.astype(np.int32), runs[at].view(np.int64)))
+                hit = np.flatnonzero(shared.value[bit >> 6] >> (bit & 63) & 1)
+                if len(hit):
+                    found.append((i, _words32(words), at[hit], runs[hit].view(np.int64)))
             if found:
                 rows, own, at, runs = zip(*found, strict=True)
                 yield batch[["key_id", "key_text"]].iloc[list(rows)].assign(words=own, at=list(at), runs=list(runs))
@@ -102,9 +124,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
     found = suspects.select("key_id", "key_text", F.explode(F.arrays_zip("at", "runs")).alias("hit")).select(
         "key_id", "key_text", F.col("hit.at").alias("at"), F.col("hit.runs").alias("run")
     )
-    lengths = items.select("item_id", "n_item")
     windows = (
-        found.join(seeds.join(lengths, "item_id"), "run")
+        found.join(seeds, "run")
         .select("key_id", "key_text", "item_id", F.floor((F.col("at") - F.col("item_at")) / F.col("n_item")).alias("window"))
         .distinct()
     )

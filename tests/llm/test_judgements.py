@@ -108,6 +108,45 @@ def test_much_copied_edits_are_found_beside_a_whole_copy(spark):
     assert set(found) == set(range(1, 16)) and found[1] == 1 and all(0.7 < found[i] < 0.85 for i in range(2, 16))
 
 
+def plain_alignment(item: list[str], words: list[str]) -> float:
+    """Smith-Waterman over the whole text, cell by cell."""
+    above, best = [0] * (len(words) + 1), 0
+    for a in item:
+        now = [0]
+        for j, b in enumerate(words):
+            now.append(max(0, above[j] + (1 if a == b else -1), above[j + 1] - 1, now[j] - 1))
+        above, best = now, max(best, *now)
+    return best / len(item)
+
+
+def test_edited_copies_match_alignment_of_all_pairs(spark):
+    items = {i: prose(500 + i, 20 + 3 * i).split() for i in range(8)}
+    rows = []
+    for doc_id in range(96):
+        rng = random.Random(doc_id)
+        copy = list(items[doc_id % 8])
+        if doc_id % 3 == 0:  # evenly spread
+            copy = ["other" if i % (4 + doc_id % 2) == 3 else w for i, w in enumerate(copy)]
+        elif doc_id % 3 == 1:
+            copy = ["other" if rng.random() < 0.25 else w for w in copy]
+        else:
+            copy = [x for w in copy for x in ([w, "added"] if rng.random() < 0.2 else [] if rng.random() < 0.1 else [w])]
+        rows.append((doc_id, f"{prose(-doc_id)} {' '.join(copy)} {prose(doc_id)}", "en", "web"))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.contaminated(made_docs(spark, rows), benchmark).collect()}
+    expected = {(d, i) for d, text, *_ in rows for i, words in items.items() if plain_alignment(words, text.split()) >= 0.5}
+    assert len(expected) > 60 and found <= expected and len(found) >= 0.95 * len(expected)
+
+
+def test_stock_phrases_seed_no_pairs(spark):
+    stock = prose(900, 14)
+    benchmark = spark.createDataFrame([(i, f"{stock} {prose(1000 + i, 10)}") for i in range(150)], "item_id long, text string")
+    # "apart from it" is in no item, so the first document shares nothing but the phrase.
+    rows = [(1, f"{prose(1)} {stock} apart from it {prose(2)}", "en", "web"), (2, f"{prose(3)} {stock} {prose(1007, 10)} {prose(4)}", "en", "web")]
+    found = contamination.contaminated(made_docs(spark, rows), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(2, 7, 1)]
+
+
 def test_scores_of_documents_not_learnt_from(spark):
     good = [(i, prose(i, 150), "en", "web") for i in range(150)]
     bad = [(i, " ".join(["BUY now!!! $$$"] * 50), "en", "web") for i in range(150, 300)]
