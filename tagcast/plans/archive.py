@@ -20,7 +20,7 @@ from tagcast.operators.model import (
 )
 from tagcast.operators.ordering import with_positions
 from tagcast.operators.recommend import RESULTS_PER_POST, RESULTS_PER_TEXT, recommend, used_hashtags
-from tagcast.operators.topics import collect_terms, track_terms
+from tagcast.operators.topics import active_terms, track_terms
 from tagcast.session import run_folder
 from tagcast.sources.pairs import write_pairs
 from tagcast.sources.search import scan_search_pages
@@ -63,7 +63,7 @@ def archive_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_terms_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated posts holding a tracked term as a whole token."""
-    terms = collect_terms(read_table(spark, folder, "tracked_terms"))
+    terms = active_terms(read_table(spark, folder, "tracked_terms"))
     return track_terms(archive_posts(spark, folder), "post_id", archive_tokens(F.col("body")), terms)
 
 

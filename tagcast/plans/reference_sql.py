@@ -447,6 +447,48 @@ select query_id, rank, target, score_micro, date '{week}' as model_week from (
 where rank <= 4"""
 
 
+WIDEN_TRACKING_STREAM_SQL = _with(
+    POSTS, pairs_fragment(), cco_fragment(), LIVE_CLASSIFIED, _LIVE_TRACKED,
+    """topics as (
+  select term as token, term as topic from terms where term <> ''
+  union all
+  select feature, target from (
+    select *, row_number() over (partition by target order by llr_micro desc, feature) as place
+    from scored where modality = 'hashtag' and k11::hugeint * k22 > k12::hugeint * k21)
+  where place <= 10 and target in (select term from terms))""",
+) + """
+select query_id, topic, bool_or(tok = topic) as direct, list_sort(list_distinct(list(tok))) as matched
+from ltoks join topics on topics.token = ltoks.tok group by query_id, topic"""
+
+_RISE = (
+    "2.0 * (((" + _cell("a", "a + b", "a + c") + " + " + _cell("b", "a + b", "b + d")
+    + ") + " + _cell("c", "c + d", "a + c") + ") + " + _cell("d", "c + d", "b + d") + ")"
+)
+TRENDING_HASHTAGS_STREAM_SQL = _with(
+    LIVE_CLASSIFIED,
+    f"""dated as (
+  select p.query_id,
+    case when json_type(raw, '$.timestamp_ms') = 'VARCHAR' and regexp_full_match(raw->>'$.timestamp_ms', '[0-9]{{13}}')
+         then make_timestamp(try_cast(raw->>'$.timestamp_ms' as bigint) * 1000)::date
+         else l.received_at::timestamp::date end as day,
+    list_distinct(list_filter(list_transform(p.hashtags, lambda x: {_clean('x')}), lambda x: x <> '')) as tags
+  from lposts p join live_posts l on l.stream_seq = p.stream_seq)""",
+    "days as (select day, count(*) as n from dated group by day)",
+    "tagged as (select day, tag, count(*) as n from (select day, unnest(tags) as tag from dated) group by all)",
+    """cells as (
+  select t.day, t.tag, t.n as k11, d.n - t.n as k12,
+    coalesce((select sum(n) from tagged u where u.tag = t.tag and u.day between t.day - 7 and t.day - 1), 0)::bigint as k21,
+    coalesce((select sum(n) from days e where e.day between t.day - 7 and t.day - 1), 0)::bigint as week
+  from tagged t join days d on d.day = t.day)""",
+    f"""rising as (
+  select day, tag, k11, k21, cast(floor(greatest({_RISE}, 0.0) * 1e6 + 0.5) as bigint) as llr_micro
+  from (select *, k11::double as a, k12::double as b, k21::double as c, (week - k21)::double as d,
+               ((k11::double + k12::double) + k21::double) + (week - k21)::double as n_
+        from cells where k11 * (week - k21) > k12 * k21))""",
+) + """
+select day, rank, tag as hashtag, k11 as n_posts, k21 as n_before, llr_micro from (
+  select *, cast(row_number() over (partition by day order by llr_micro desc, tag) as integer) as rank from rising)
+where rank <= 10"""
 READ_POST_STREAM_SQL = "select stream_seq, received_at, payload from live_posts"
 TRACK_TERMS_STREAM_SQL = _with(LIVE_CLASSIFIED, _LIVE_TRACKED) + "select query_id, matched_terms from tracked"
 ENRICH_STREAM_SQL = _with(LIVE_CLASSIFIED, _LIVE_FEATURES, _LIVE_TRACKED) + (
@@ -572,6 +614,8 @@ def reference_queries() -> dict[str, str]:
         "render_reports": RENDER_REPORTS_SQL,
         "read_post_stream": READ_POST_STREAM_SQL,
         "track_terms_stream": TRACK_TERMS_STREAM_SQL,
+        "widen_tracking_stream": WIDEN_TRACKING_STREAM_SQL,
+        "trending_hashtags_stream": TRENDING_HASHTAGS_STREAM_SQL,
         "enrich_stream": ENRICH_STREAM_SQL,
         "recommend_live_stream": RECOMMEND_LIVE_STREAM_SQL,
     }

@@ -40,7 +40,7 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     """Add ``reason`` (null for usable posts) and the parsed post fields.
 
     Keeps every input column; adds query_id, body, hashtags, mentions, raw,
-    reason.  ``query_id`` is ``id_str`` when it is a JSON string, otherwise
+    reason and timestamp_ms (null unless a JSON string).  ``query_id`` is ``id_str`` when it is a JSON string, otherwise
     the SHA-256 of the payload.
     """
     v = F.col("_v")
@@ -58,9 +58,14 @@ def classify_messages(raw: DataFrame) -> DataFrame:
         F.schema_of_variant(F.try_variant_get(v, "$.id_str", "variant")) == "STRING",
         F.try_variant_get(v, "$.id_str", "string"),
     )
+    sent = F.when(
+        F.schema_of_variant(F.try_variant_get(v, "$.timestamp_ms", "variant")) == "STRING",
+        F.try_variant_get(v, "$.timestamp_ms", "string"),
+    )
     return with_json_value(raw).select(
         *raw.columns,
         reason.alias("reason"),
+        sent.alias("timestamp_ms"),
         F.coalesce(id_str, F.sha2(F.col("payload"), 256)).alias("query_id"),
         F.try_variant_get(v, "$.text", "string").alias("body"),
         F.transform(tags, lambda h: F.coalesce(F.try_variant_get(h, "$.text", "string"), F.lit(""))).alias(

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagcast.operators.model import Model, has_model, load_model
 from tagcast.plans.live import recommend_posts
 from tagcast.sources import live as lv
-from tagcast.streaming.feed import on_topic, with_terms
+from tagcast.streaming.feed import on_topic
 from tagcast.streaming.scoring import earlier_batches, write_batch
 
 
@@ -41,7 +41,7 @@ def _week_starts(batch: DataFrame, latest: dt.date | None) -> list[tuple[int, dt
 
 
 def refresh_batch(
-    batch: DataFrame, batch_id: int, train: Callable[[DataFrame, str], Model], models: str, terms: list[str], out: str, k: int
+    batch: DataFrame, batch_id: int, train: Callable[[DataFrame, str], Model], models: str, terms: DataFrame, out: str, k: int
 ) -> None:
     """Write a batch's rejects, new posts and suggestions, each from the model of its week."""
     spark = batch.sparkSession
@@ -66,7 +66,7 @@ def refresh_batch(
             model = load_model(spark, models, str(day))
         else:
             model = train(seen.filter(F.col("week") < F.lit(day)), str(day))
-        tracked = on_topic(with_terms(posts.filter(F.col("week") == F.lit(day)), terms))
+        tracked = on_topic(posts.filter(F.col("week") == F.lit(day)), terms)
         scored = recommend_posts(tracked, model, k=k).withColumn("model_week", F.lit(day))
         found = scored if found is None else found.unionByName(scored)
     write_batch(found, f"{out}/recommendations", batch_id)
@@ -78,7 +78,7 @@ def refresh_stream(
     stream: DataFrame,
     train: Callable[[DataFrame, str], Model],
     models: str,
-    terms: list[str],
+    terms: DataFrame,
     out: str,
     checkpoint: str,
     k: int = 4,
