@@ -61,17 +61,17 @@ def extract_incrementally(
     ordered = with_positions(pages, [F.col("fetched_at"), F.col("page_id")]).select(
         "page_id", (F.floor(F.col("position") / pages_per_batch).cast("int") + start).alias("batch")
     )
-    last = ordered.agg(F.max("batch").alias("b")).first()["b"]
+    if max_batches is not None:
+        ordered = ordered.filter(F.col("batch") < start + max_batches)
+    # One pass lays the pages out by batch; each batch then reads its own folder alone.
+    flat.join(ordered, "page_id").repartition("batch", "page_id").write.partitionBy("batch").mode("overwrite").parquet(f"{out}/pages")
+    laid_out = spark.read.schema(flat.withColumn("batch", F.lit(0)).schema).parquet(f"{out}/pages")
+    last = laid_out.agg(F.max("batch").alias("b")).first()["b"]
     if last is None:
         return 0
     ran = 0
     for batch in range(start, last + 1):
-        if max_batches is not None and ran >= max_batches:
-            break
-        in_batch = ordered.filter(F.col("batch") == batch).select("page_id")
-        # A batch lists at most ``pages_per_batch`` page ids: broadcast only then.
-        small = pages_per_batch <= 10000
-        rows = flat.join(F.broadcast(in_batch) if small else in_batch, "page_id", "left_semi")
+        rows = laid_out.filter(F.col("batch") == batch).drop("batch")
         firsts = po.first_copies(rows)
         if batch > 0:
             firsts = firsts.join(spark.read.parquet(held).filter(F.col("batch") < batch).select("post_id"), "post_id", "left_anti")
@@ -83,7 +83,7 @@ def extract_incrementally(
         bad = rows.filter(~F.col("valid")).select("page_id", "slot", F.lit(po.MISSING_FIELD).alias("reason"))
         _write(bad.dropDuplicates(["page_id", "slot"]), rejects, batch, "parquet", [])
         _write(firsts.select("post_id"), held, batch, "parquet", [])
-        _write(in_batch, state, batch, "parquet", [])
+        _write(rows.select("page_id").distinct(), state, batch, "parquet", [])
         ran += 1
     return ran
 
