@@ -4,10 +4,15 @@ A text is a bag of passages and only the bag has a label.  Every passage is
 encoded, a gated attention decides how much each one counts, and the weighted
 sum is scored.  So one bad part can condemn a long text, and the passages that
 speak for it can outweigh boilerplate.
+
+A passage is encoded from its kinds of characters, its repeats and the letter pairs
+of its words.  To learn what words look like, the model also sees some good texts
+with every letter replaced at random, as examples of bad ones.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +24,11 @@ from tagcast.llm.pieces import blocks, run_hashes
 from tagcast.session import table_path
 
 PASSAGE_WORDS = 64
-#: Labelled documents that a model is fitted on, at most.
+#: Labelled documents that a model is fitted on, at most, and passages of each, evenly spaced.
 TRAINING_DOCS = 4000
+TRAINING_PASSAGES = 32
+#: One in so many good texts is also shown with random letters.
+SCRAMBLED = 4
 THRESHOLD = 0.3
 _HIDDEN, _ROUNDS, _RATE = 16, 400, 0.02
 
@@ -39,7 +47,34 @@ _CLASSES = np.stack(
         _CODES == 10,
     ]
 )
-FEATURES = len(_CLASSES) + 4
+#: Letter pairs, whatever their case, are hashed to this many shares.
+_PAIRS = 64
+#: Scale of these shares.  They vary by chance in a short passage, so only wide differences should count.
+_PAIR_SCALE = 0.15
+_LETTER = (((_CODES | 32) >= 97) & ((_CODES | 32) <= 122)) & (_CODES < 128) | (_CODES >= 128)
+_FOLDED = np.where(_CODES < 128, _CODES | 32, _CODES).astype(np.uint32)
+FEATURES = len(_CLASSES) + 4 + _PAIRS
+
+
+def _pair_shares(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each passage, which begins at a place in ``data``, how its letter pairs spread over the hash values."""
+    marks = np.zeros(len(data), np.int32)
+    marks[begins] = 1
+    letter = _LETTER[data]
+    at = np.flatnonzero(letter[:-1] & letter[1:])
+    pair = (_FOLDED[data[at]] * np.uint32(256) + _FOLDED[data[at + 1]]) * np.uint32(2654435761) >> np.uint32(26)
+    owner = np.cumsum(marks)[at] - 1
+    found = np.bincount(owner * _PAIRS + pair.astype(np.int64), minlength=len(begins) * _PAIRS).reshape(-1, _PAIRS)
+    return found / np.maximum(1, found.sum(axis=1, keepdims=True))
+
+
+def scramble(text: bytes) -> bytes:
+    """The text with every letter from a to z replaced at random, always in the same way."""
+    data = np.frombuffer(text, np.uint8).copy()
+    letters = np.flatnonzero(_LETTER[data] & (data < 128))
+    drawn = np.random.default_rng(zlib.crc32(text)).integers(97, 123, len(letters)).astype(np.uint8)
+    data[letters] = drawn - (data[letters] < 97) * np.uint8(32)
+    return data.tobytes()
 
 
 def passages(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -70,7 +105,8 @@ def passages(texts: list[bytes]) -> Iterator[np.ndarray]:
         limits = np.stack([starts[begins], ends[np.append(begins[1:], len(starts)) - 1]], axis=1).reshape(-1)
         shares = [np.add.reduceat(np.append(row[data], False).astype(np.int32), limits)[::2] / np.maximum(1, spans) for row in _CLASSES]
         rates = [lengths / sizes / 10, repeated / sizes, stuttered / sizes, sizes / PASSAGE_WORDS]
-        found = np.stack([*np.sqrt(shares), *rates], axis=1).astype(np.float32)
+        pairs = _PAIR_SCALE * np.sqrt(_pair_shares(data, starts[begins]))
+        found = np.column_stack([*np.sqrt(shares), *rates, pairs]).astype(np.float32)
         count = np.bincount(text[begins], minlength=b - a)
         for own in np.split(found, np.cumsum(count)[:-1]):
             yield own if len(own) else np.zeros((1, FEATURES), np.float32)
@@ -100,7 +136,9 @@ class AttentionModel:
         return v
 
     def fit(self, bags: list[np.ndarray], labels: np.ndarray) -> AttentionModel:
+        """Fit to labels of 0 and 1; without any, every text scores one half."""
         if not bags:
+            self.w["score"][:] = 0
             return self
         x, starts, bag = _stacked(bags)
         self.mean, self.spread = x.mean(axis=0), x.std(axis=0) + 0.02
@@ -143,27 +181,44 @@ def _held_out(doc_id: str = "doc_id"):
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> AttentionModel:
-    """Learn ``labels`` (doc_id, quality) from the texts of at most ``most`` documents that are not held out."""
+    """Learn ``labels`` (doc_id, quality) from the texts of at most ``most`` documents that are not held out.
+
+    Null ids and labels are left out.  Of rows that repeat a labelled ``doc_id`` one
+    is used.  Without any usable label the model scores every text one half.
+    """
     usable = labels.filter("doc_id is not null and quality is not null").filter(~_held_out())
-    chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    distinct = usable.groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
+    chosen = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bags = [own.tobytes() for own in passages(batch["text"].tolist())]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "passages": bags})
+            texts, labelled = batch["text"].tolist(), batch["quality"].tolist()
+            wrecked = [scramble(t) for t, good in zip(texts, labelled) if good and zlib.crc32(t) % SCRAMBLED == 0]
+            bags = [_spaced(own).tobytes() for own in passages([*texts, *wrecked])]
+            yield pd.DataFrame({"quality": [*labelled, *[0] * len(wrecked)], "passages": bags})
 
+    text = F.coalesce("text", F.lit("")).cast("binary")
     rows = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+        docs.select("doc_id", text.alias("text"))
         .join(F.broadcast(chosen), "doc_id")  # at most `most` rows
-        .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
-        .mapInPandas(described, "doc_id long, quality int, passages binary")
+        .groupBy("doc_id")
+        .agg(F.max("quality").alias("quality"), F.min("text").alias("text"))
+        .select("quality", "text")
+        .mapInPandas(described, "quality int, passages binary")
         .collect()
     )
-    rows.sort(key=lambda r: (r.doc_id, r.passages))
+    rows.sort(key=lambda r: (r.passages, r.quality))
     bags = [np.frombuffer(r.passages, np.float32).reshape(-1, FEATURES) for r in rows]
     return AttentionModel().fit(bags, np.array([r.quality for r in rows], np.float64))
 
 
+def _spaced(own: np.ndarray) -> np.ndarray:
+    """At most ``TRAINING_PASSAGES`` of a text's passages, from its first to its last."""
+    if len(own) <= TRAINING_PASSAGES:
+        return own
+    return own[np.linspace(0, len(own) - 1, TRAINING_PASSAGES).astype(int)]
+
+
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """Score every document's whole text from 0 to 1.
 

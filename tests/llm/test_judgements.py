@@ -159,3 +159,26 @@ def test_scores_of_documents_not_learnt_from(spark):
     odd = passage_quality.score_quality(made_docs(spark, ODD), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
     assert passage_quality.score_quality(made_docs(spark, []), model).count() == 0
+
+
+def test_random_letters_are_no_good_text(spark):
+    """Made-up texts: words of syllables are good, symbols are bad; words of random letters were never labelled."""
+    syllables = ["ta", "ren", "mo", "sil", "ver", "ing", "con", "the", "lo", "ma"]
+
+    def words(seed: int) -> str:
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(200))
+
+    rows = [(i, words(i) if i < 150 else f"{words(i)[:200]} {'$#*| ' * 40}", "en", "web") for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(300)], "doc_id long, quality int")
+    model = passage_quality.fit_quality(made_docs(spark, rows), labels)
+    fresh = [words(1000 + i) for i in range(20)]
+    unread = [passage_quality.scramble(t.encode()).decode() for t in fresh]
+    asked = made_docs(spark, [(i, t, None, None) for i, t in enumerate([*fresh, *unread])])
+    scores = {r.doc_id: r.score for r in passage_quality.score_quality(asked, model).collect()}
+    assert min(scores[i] for i in range(20)) > 0.7 and max(scores[i] for i in range(20, 40)) < 0.3
+
+
+def test_without_labels_every_text_scores_one_half(spark):
+    model = passage_quality.fit_quality(made_docs(spark, ODD), spark.createDataFrame([(None, 1), (4, None)], "doc_id long, quality int"))
+    assert {r.score for r in passage_quality.score_quality(made_docs(spark, ODD), model).collect()} == {0.5}
