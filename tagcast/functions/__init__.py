@@ -5,6 +5,7 @@ from tagcast.functions.text import (
     LIVE_WS,
     SENTINEL,
     archive_tokens,
+    archive_words,
     clean_token,
     id_suffix,
     live_tokens,
@@ -18,6 +19,7 @@ __all__ = [
     "LIVE_WS",
     "SENTINEL",
     "archive_tokens",
+    "archive_words",
     "clean_token",
     "id_suffix",
     "live_tokens",

@@ -20,8 +20,8 @@ def evaluate_recommendations(spark: SparkSession, folder: str, held_out_from: st
     """
     posts = archive_posts(spark, folder)
     later = F.coalesce(F.col("posted_at") >= F.to_timestamp(F.lit(held_out_from)), F.lit(False))
-    known = cco.binary_matrix(ix.extract_interactions(posts.filter(~later)))
-    features = ix.features_from_interactions(cco.binary_matrix(ix.extract_interactions(posts.filter(later))))
+    known = cco.written_matrix(ix.post_matrix(posts.filter(~later)))
+    features = ix.features_from_interactions(cco.written_matrix(ix.post_matrix(posts.filter(later))))
     model = fit(known, ARCHIVE_SETTINGS, matrix=known)
     ranks = ev.hidden_ranks(features, model.indicators).join(ev.popular_ranks(features, known), ["query_id", "hidden"])
     return ev.hit_rates(ranks, (*ev.SCORED, ev.POPULAR))
