@@ -62,9 +62,14 @@ def known_words(spark: SparkSession, folder: str) -> DataFrame:
     return rc.known_words(posts, features, archive_vocabulary(spark, folder))
 
 
+def _written(features: DataFrame) -> DataFrame:
+    """Query features, written once, as scoring reads them several times."""
+    return stored(features, run_folder(features.sparkSession, "features"))
+
+
 def score_modality(spark: SparkSession, folder: str) -> DataFrame:
     """Per live post, modality and hashtag: the partial score."""
-    return rc.score_modality(live_features(spark, folder), archive_model(spark, folder).indicators)
+    return rc.score_modality(_written(live_features(spark, folder)), archive_model(spark, folder).indicators)
 
 
 def combine_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +79,7 @@ def combine_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def exclude_used(spark: SparkSession, folder: str) -> DataFrame:
     """Combined scores without the hashtags the post already uses."""
-    features = live_features(spark, folder)
+    features = _written(live_features(spark, folder))
     scores = rc.combine_scores(rc.score_modality(features, archive_model(spark, folder).indicators))
     return rc.exclude_used(scores, rc.used_hashtags(features))
 
@@ -83,7 +88,7 @@ def recommend_posts(
     posts: DataFrame, model: Model, profile: str = "live", exclude: bool = True, k: int = rc.RESULTS_PER_POST
 ) -> DataFrame:
     """``k`` hashtags per live post (one row per query_id expected)."""
-    features = ix.live_features(posts, profile)
+    features = _written(ix.live_features(posts, profile))
     used = rc.used_hashtags(features, model.settings.primary) if exclude else None
     return rc.recommend(features, model.indicators, used, k)
 

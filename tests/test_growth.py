@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from tagcast.operators import cco, interactions as ix
+from pyspark.sql import functions as F
+
+from tagcast.operators import cco, interactions as ix, recommend as rc
 
 
 def plan_of(df) -> str:
@@ -35,3 +37,20 @@ def test_pairs_are_ranked_where_they_are_counted(spark):
     counted = cco.score_counts(cco.cooccurrence_counts(matrix, "hashtag"), cco.item_marginals(matrix), 40, "hashtag")
     assert sorted(scored.collect()) == sorted(counted.select(scored.columns).collect())
     assert "hashpartitioning(modality#" not in plan_of(cco.top_indicators(scored)).split("REPARTITION_BY_NUM")[0]
+
+
+def test_scores_are_summed_and_sifted_where_they_are_made(spark):
+    matrix = cco.written_matrix(ix.drop_sentinel(ix.post_matrix(posts(spark))))
+    model = cco.top_indicators(cco.scored_pairs(matrix, 40, "hashtag")).localCheckpoint()
+    features = ix.features_from_interactions(matrix).localCheckpoint()
+    used = rc.used_hashtags(features)
+    found = rc.exclude_used(rc.combine_scores(rc.score_modality(features, model)), used)
+    assert "hashpartitioning(query_id" in plan_of(found)
+    assert "target#" not in "".join(x for x in plan_of(found).split("REPARTITION_BY_NUM")[0].splitlines() if "Exchange" in x)
+    plain = (
+        features.join(model, ["modality", "feature"])
+        .groupBy("query_id", "target")
+        .agg(F.sum("llr_micro").alias("score_micro"))
+        .join(used, ["query_id", "target"], "left_anti")
+    )
+    assert sorted(found.collect()) == sorted(plain.select(found.columns).collect())
