@@ -54,3 +54,13 @@ def test_scores_are_summed_and_sifted_where_they_are_made(spark):
         .join(used, ["query_id", "target"], "left_anti")
     )
     assert sorted(found.collect()) == sorted(plain.select(found.columns).collect())
+
+
+def test_a_small_model_leaves_only_features_to_shuffle(spark):
+    matrix = cco.written_matrix(ix.drop_sentinel(ix.post_matrix(posts(spark))))
+    model = cco.top_indicators(cco.scored_pairs(matrix, 40, "hashtag")).localCheckpoint()
+    features = ix.features_from_interactions(matrix).localCheckpoint()
+    small = rc.combine_scores(rc.score_modality(features, model))
+    large = rc.combine_scores(rc.score_modality(features, model, small=False))
+    assert plan_of(small).count("Exchange hashpartitioning") == 1
+    assert sorted(small.collect()) == sorted(large.collect()) != []
