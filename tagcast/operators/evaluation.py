@@ -14,24 +14,27 @@ from pyspark.sql import functions as F
 from tagcast.operators.cco import item_marginals
 from tagcast.operators.interactions import HASHTAG, MENTION, SENTINEL, WORD
 from tagcast.operators.ordering import with_positions
-from tagcast.operators.recommend import matches, used_hashtags
-from tagcast.session import run_folder
-from tagcast.sources.tables import stored
+from tagcast.operators.recommend import exclude_used, matches, model_fits_broadcast, used_hashtags
+from tagcast.session import checkpoint_root
 
 ALL, POPULAR = "all", "popular"
 SCORED = (ALL, HASHTAG, WORD, MENTION)
 
 
-def _signal_scores(features: DataFrame, indicators: DataFrame) -> DataFrame:
+def _signal_scores(found: DataFrame) -> DataFrame:
     """Per (query_id, target) the score from all features and from each modality alone."""
     parts = [F.sum(F.when(F.col("modality") == m, F.col("llr_micro")).otherwise(0)).alias(m) for m in SCORED[1:]]
-    return matches(features, indicators).groupBy("query_id", "target").agg(F.sum("llr_micro").alias(ALL), *parts)
+    return found.groupBy("query_id", "target").agg(F.sum("llr_micro").alias(ALL), *parts)
 
 
-def _without_hidden(scores: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Take what the hidden hashtag adds, as hashtag and as word, out of the scores."""
+def _without_hidden(scores: DataFrame, indicators: DataFrame, small: bool) -> DataFrame:
+    """Take what the hidden hashtag adds, as hashtag and as word, out of the scores.
+
+    With a ``small`` model the scores stay where they are.
+    """
     amount = [F.sum(F.when(F.col("modality") == m, F.col("llr_micro"))).alias(f"lost_{m}") for m in (HASHTAG, WORD)]
     lost = indicators.groupBy(F.col("feature").alias("hidden"), "target").agg(*amount)
+    lost = F.broadcast(lost) if small else lost
     as_tag = F.coalesce(f"lost_{HASHTAG}", F.lit(0))
     as_word = F.when(F.col("in_words"), F.coalesce(f"lost_{WORD}", F.lit(0))).otherwise(0)
     less = {ALL: as_tag + as_word, HASHTAG: as_tag, WORD: as_word}
@@ -45,16 +48,22 @@ def hidden_ranks(features: DataFrame, indicators: DataFrame) -> DataFrame:
     ``features`` holds distinct (query_id, modality, feature).  One row per
     query and hashtag (``hidden``), with a null rank where nothing points to it.
     The query's other hashtags take no rank.
+
+    The hidden hashtags are scored first, by their own indicators alone.  They
+    then go to the scores of all targets, which are compared where they are
+    made and neither written nor shuffled.
     """
-    scores = stored(_signal_scores(features, indicators), run_folder(features.sparkSession, "evaluation"))
+    checkpoint_root(features.sparkSession)
+    small = model_fits_broadcast(indicators)
     used = used_hashtags(features)
+    pointing = features.join(used, "query_id").join(indicators, ["modality", "feature", "target"])
     words = features.filter(F.col("modality") == WORD).select("query_id", F.col("feature").alias("target"), F.lit(True).alias("in_words"))
     own = (
         used.join(words, ["query_id", "target"], "left")
-        .join(scores, ["query_id", "target"], "left")
+        .join(_signal_scores(pointing), ["query_id", "target"], "left")
         .withColumn("hidden", F.col("target"))
     )
-    own = _without_hidden(own, indicators).select(
+    own = _without_hidden(own, indicators, small).select(
         "query_id", "hidden", F.coalesce("in_words", F.lit(False)).alias("in_words"), *[F.coalesce(s, F.lit(0)).alias(f"own_{s}") for s in SCORED]
     ).checkpoint()
 
@@ -64,8 +73,9 @@ def hidden_ranks(features: DataFrame, indicators: DataFrame) -> DataFrame:
     may_lead = F.lit(False)
     for s in SCORED:
         may_lead = may_lead | (ranked(s) & (F.col(s) >= F.col(f"own_{s}")))
-    rivals = scores.join(used, ["query_id", "target"], "left_anti")
-    compared = _without_hidden(own.join(rivals, "query_id").filter(may_lead), indicators)
+    tagged = features.join(used.select("query_id"), "query_id", "left_semi")
+    rivals = exclude_used(_signal_scores(matches(tagged, indicators, small=small)), used)
+    compared = _without_hidden(rivals.join(own.hint("shuffle_hash"), "query_id").filter(may_lead), indicators, small)
 
     def leads(signal: str) -> Column:
         theirs, mine = F.col(signal), F.col(f"own_{signal}")

@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from tagcast.operators import cco, interactions as ix, recommend as rc
+from tagcast.operators import cco, evaluation as ev, interactions as ix, recommend as rc
 
 
 def plan_of(df) -> str:
@@ -64,3 +64,11 @@ def test_a_small_model_leaves_only_features_to_shuffle(spark):
     large = rc.combine_scores(rc.score_modality(features, model, small=False))
     assert plan_of(small).count("Exchange hashpartitioning") == 1
     assert sorted(small.collect()) == sorted(large.collect()) != []
+
+
+def test_hidden_hashtags_are_compared_where_scores_are_made(spark):
+    matrix = cco.written_matrix(ix.drop_sentinel(ix.post_matrix(posts(spark))))
+    model = cco.top_indicators(cco.scored_pairs(matrix, 40, "hashtag")).localCheckpoint()
+    found = ev.hidden_ranks(ix.features_from_interactions(matrix), model)
+    shuffles = [line for line in plan_of(found).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("target#" in line and "feature#" not in line for line in shuffles)
