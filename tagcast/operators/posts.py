@@ -76,9 +76,9 @@ def split_archive_rejects(search_posts: DataFrame) -> DataFrame:
 def first_copies(flat: DataFrame) -> DataFrame:
     """One row per valid post id: the copy fetched first, with its copy count.
 
-    Ties on fetch time go to the smaller page_id, then slot.  ``min_by`` is a
-    partial aggregate, so a post refetched on many pages is combined on the
-    map side before the shuffle and never gathers in one task.
+    Ties on fetch time go to the smaller page_id, then slot.  ``min_by`` of a
+    whole post sorts its input.  The rows are therefore partitioned by post
+    first: a task sorts one shuffle partition, not all that it scans.
     """
     order_key = F.struct("fetched_at", "page_id", "slot")
     payload = F.struct(
@@ -86,6 +86,7 @@ def first_copies(flat: DataFrame) -> DataFrame:
     )
     return (
         flat.filter("valid")
+        .repartition("post_id")
         .groupBy("post_id")
         .agg(F.min_by(payload, order_key).alias("p"), F.count(F.lit(1)).alias("n_copies"))
         .select("post_id", "p.*", "n_copies")

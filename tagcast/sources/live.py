@@ -99,12 +99,13 @@ def split_live_rejects(raw: DataFrame) -> DataFrame:
 def first_live_posts(parsed: DataFrame) -> DataFrame:
     """One post per query_id: the copy with the smallest stream_seq.
 
-    ``min_by`` aggregates partially on the map side, so a message
-    redelivered many times is combined before the shuffle.
+    ``min_by`` of a whole message sorts its input, so the messages are
+    partitioned first: a task sorts one shuffle partition, not all that it scans.
     """
     payload = F.struct("stream_seq", "body", "hashtags", "mentions", "raw")
     return (
-        parsed.groupBy("query_id")
+        parsed.repartition("query_id")
+        .groupBy("query_id")
         .agg(F.min_by(payload, F.col("stream_seq")).alias("p"))
         .select("query_id", "p.*")
     )

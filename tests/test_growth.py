@@ -7,7 +7,9 @@ import io
 
 from pyspark.sql import functions as F
 
-from tagcast.operators import cco, evaluation as ev, interactions as ix, recommend as rc
+from tagcast import schemas
+from tagcast.operators import cco, evaluation as ev, interactions as ix, posts as po, recommend as rc
+from tagcast.sources import live as lv
 
 
 def plan_of(df) -> str:
@@ -72,3 +74,11 @@ def test_hidden_hashtags_are_compared_where_scores_are_made(spark):
     found = ev.hidden_ranks(ix.features_from_interactions(matrix), model)
     shuffles = [line for line in plan_of(found).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("target#" in line and "feature#" not in line for line in shuffles)
+
+
+def test_first_copies_are_sorted_only_after_the_posts_are_spread(spark):
+    empty = spark.createDataFrame([], schemas.SEARCH_POSTS)
+    raw = spark.createDataFrame([], schemas.LIVE_POSTS)
+    for found in (po.archive_posts(empty), lv.first_live_posts(lv.parse_live_posts(raw))):
+        before_shuffle = plan_of(found).split("Exchange hashpartitioning")
+        assert len(before_shuffle) == 2 and "Sort" not in before_shuffle[1]
