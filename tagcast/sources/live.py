@@ -18,14 +18,14 @@ MISSING_FIELD = "missing_field"
 def with_json_value(raw: DataFrame) -> DataFrame:
     """Add ``_v``: the payload as a variant; null unless it is exactly one complete JSON value.
 
-    The parsed value is a column of its own before anything reads it, so each
-    message is parsed once.
+    The parsed value comes out of generators, through which no filter or projection
+    is moved, so each message is parsed once, however often its fields are read.
     """
     mark = F.sha2(F.col("payload"), 256)
     framed = F.concat(F.lit("["), F.col("payload"), F.lit(',"'), mark, F.lit('"]'))
-    parsed = raw.withColumn("_framed", F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>"))
+    parsed = raw.select("*", F.explode(F.array(F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>"))).alias("_framed"))
     whole = (F.size("_framed") == 2) & (F.try_variant_get(F.get("_framed", F.lit(1)), "$", "string") == mark)
-    return parsed.withColumn("_v", F.when(whole, F.get("_framed", F.lit(0)))).drop("_framed")
+    return parsed.select(*raw.columns, F.explode(F.array(F.when(whole, F.get("_framed", F.lit(0))))).alias("_v"))
 
 
 def withdrawn_posts(raw: DataFrame) -> DataFrame:

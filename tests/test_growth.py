@@ -82,3 +82,9 @@ def test_first_copies_are_sorted_only_after_the_posts_are_spread(spark):
     for found in (po.archive_posts(empty), lv.first_live_posts(lv.parse_live_posts(raw))):
         before_shuffle = plan_of(found).split("Exchange hashpartitioning")
         assert len(before_shuffle) == 2 and "Sort" not in before_shuffle[1]
+
+
+def test_each_live_message_is_parsed_once(spark):
+    raw = spark.createDataFrame([], schemas.LIVE_POSTS)
+    for found in (lv.parse_live_posts(raw), lv.split_live_rejects(raw)):
+        assert plan_of(found).count("parseJson(") == 1
