@@ -88,3 +88,17 @@ def test_each_live_message_is_parsed_once(spark):
     raw = spark.createDataFrame([], schemas.LIVE_POSTS)
     for found in (lv.parse_live_posts(raw), lv.split_live_rejects(raw)):
         assert plan_of(found).count("parseJson(") == 1
+
+
+def test_candidates_are_ranked_before_any_shuffle_however_the_product_is_cut(spark):
+    matrix = cco.written_matrix(ix.drop_sentinel(ix.post_matrix(posts(spark))))
+    model = cco.top_indicators(cco.scored_pairs(matrix, 40, "hashtag")).localCheckpoint()
+    features = ix.features_from_interactions(matrix).localCheckpoint()
+    used = rc.used_hashtags(features).filter("target <> 'soup'").localCheckpoint()
+    scores = features.join(model, ["modality", "feature"]).groupBy("query_id", "target").agg(F.sum("llr_micro").alias("score_micro"))
+    plain = sorted(rc.top_k(scores.join(used, ["query_id", "target"], "left_anti"), 3).collect())
+    whole = rc.recommend(features, model, used, 3)
+    in_cells = rc.recommend(features, model, used, 3, broadcast_bytes=0, cell_indicators=7)
+    assert sorted(whole.collect()) == sorted(in_cells.collect()) == plain != []
+    for found in (whole, in_cells):
+        assert "sum(llr_micro" not in plan_of(found) and "inline(" not in plan_of(found)
