@@ -102,3 +102,10 @@ def test_candidates_are_ranked_before_any_shuffle_however_the_product_is_cut(spa
     assert sorted(whole.collect()) == sorted(in_cells.collect()) == plain != []
     for found in (whole, in_cells):
         assert "sum(llr_micro" not in plan_of(found) and "inline(" not in plan_of(found)
+
+
+def test_features_are_told_apart_as_strings(spark):
+    live = posts(spark).withColumnRenamed("post_id", "query_id")
+    found = ix.live_features(live)
+    assert "array_distinct(concat(" not in plan_of(found)
+    assert found.count() == found.distinct().count() > 0
