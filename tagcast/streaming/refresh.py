@@ -3,7 +3,8 @@
 The feed's week at a message is the latest week of arrival seen up to it.  When a
 batch enters a new week, a model is trained on the archive and on all posts of
 earlier weeks of the feed, and saved as a version named by the week's Monday.  The
-stream goes on with it.  Posts are told apart and dated by the tables that earlier
+stream goes on with it.  The weeks that one batch enters are trained from one reading
+of these posts.  Posts are told apart and dated by the tables that earlier
 batches wrote, so neither the cut into batches nor a restart changes a result.
 Messages must arrive in the order of ``stream_seq``, as a feed delivers them.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagcast.operators.model import Model, has_model, load_model
+from tagcast.operators.model import has_model, load_model
 from tagcast.plans.live import recommend_posts
 from tagcast.sources import live as lv
 from tagcast.streaming.feed import on_topic
@@ -41,7 +42,7 @@ def _week_starts(batch: DataFrame, latest: dt.date | None) -> list[tuple[int, dt
 
 
 def refresh_batch(
-    batch: DataFrame, batch_id: int, train: Callable[[DataFrame, str], Model], models: str, terms: DataFrame, out: str, k: int
+    batch: DataFrame, batch_id: int, train: Callable[[DataFrame, list[dt.date]], None], models: str, terms: DataFrame, out: str, k: int
 ) -> None:
     """Write a batch's rejects, new posts and suggestions, each from the model of its week."""
     spark = batch.sparkSession
@@ -60,12 +61,11 @@ def refresh_batch(
     write_batch(posts.withColumn("week", week), f"{out}/posts", batch_id)
     posts = spark.read.parquet(f"{out}/posts/batch_id={batch_id}")
     seen = posts if known is None else known.select(*posts.columns).unionByName(posts)
+    if entered := [day for _, day in starts if not has_model(spark, models, str(day))]:
+        train(seen, entered)
     found = None
     for _, day in starts:
-        if has_model(spark, models, str(day)):
-            model = load_model(spark, models, str(day))
-        else:
-            model = train(seen.filter(F.col("week") < F.lit(day)), str(day))
+        model = load_model(spark, models, str(day))
         tracked = on_topic(posts.filter(F.col("week") == F.lit(day)), terms)
         scored = recommend_posts(tracked, model, k=k).withColumn("model_week", F.lit(day))
         found = scored if found is None else found.unionByName(scored)
@@ -76,7 +76,7 @@ def refresh_batch(
 
 def refresh_stream(
     stream: DataFrame,
-    train: Callable[[DataFrame, str], Model],
+    train: Callable[[DataFrame, list[dt.date]], None],
     models: str,
     terms: DataFrame,
     out: str,
@@ -84,7 +84,11 @@ def refresh_stream(
     k: int = 4,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the stream.  ``train`` gets the feed's posts before a week and the week's name, and saves a model under ``models``."""
+    """Start the stream.
+
+    ``train`` gets the feed's posts with their ``week``, and weeks.  For each of these it
+    saves a model of the posts before it under ``models``, named by the week.
+    """
     return (
         stream.writeStream.foreachBatch(lambda df, batch_id: refresh_batch(df, batch_id, train, models, terms, out, k))
         .option("checkpointLocation", checkpoint)

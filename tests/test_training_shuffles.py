@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from tagcast.operators import cco
+from tagcast.operators import cco, interactions as ix
 from tagcast.plans import datasets
 from tests.test_growth import plan_of
 
@@ -36,3 +38,18 @@ def test_order_lines_move_once(spark):
     assert sorted(tuple(r) for r in matrix.collect()) == [
         ("part", "1", "5"), ("part", "1", "6"), ("supplier", "1", "7"), ("supplier", "2", "7")
     ]
+
+
+def test_a_live_post_shares_the_row_of_an_archived_one(spark):
+    week = dt.date(2026, 3, 9)
+    archive = spark.createDataFrame([("word", "1", "soup"), ("hashtag", "1", "t")], "modality string, row_id string, item string")
+    posts = spark.createDataFrame(
+        [("1", "soup bread", ["T"], ["7"], week), ("2", "soup soup", ["t"], ["7"], week)],
+        "query_id string, body string, hashtags array<string>, mentions array<string>, week date",
+    )
+    found = {tuple(r) for r in ix.dated_matrix(archive, posts).collect()}
+    assert found == {
+        ("word", "1", "soup", None), ("hashtag", "1", "t", None), ("word", "1", "bread", week), ("mention", "1", "7", week),
+        ("word", "2", "soup", week), ("hashtag", "2", "t", week), ("mention", "2", "7", week),
+    }
+    assert ix.dated_matrix(archive, posts).count() == 7
