@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tagcast.operators import cco, interactions as ix
+from tagcast.operators import cco, interactions as ix, recommend as rc
 from tagcast.plans import datasets
 from tests.test_growth import plan_of
 
@@ -53,3 +53,11 @@ def test_a_live_post_shares_the_row_of_an_archived_one(spark):
         ("word", "2", "soup", week), ("hashtag", "2", "t", week), ("mention", "2", "7", week),
     }
     assert ix.dated_matrix(archive, posts).count() == 7
+
+
+def test_features_are_encoded_without_sorting_them(spark):
+    features = spark.createDataFrame([("1", "word", "soup"), ("1", "word", "new")], "query_id string, modality string, feature string")
+    vocabulary = spark.createDataFrame([("word", "soup", 4)], "modality string, item string, item_index bigint")
+    found = rc.encode_features(features, vocabulary)
+    assert "Sort" not in plan_of(found)
+    assert [tuple(r) for r in found.collect()] == [("1", "word", "soup", 4)]
